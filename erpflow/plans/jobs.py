@@ -25,8 +25,9 @@ from erpflow.operators import stock_value as sv
 from erpflow.operators import typed_tables as tt
 from erpflow.plans import layers
 from erpflow.sources.raw_layer import load_raw_layer
-from erpflow.sources.sinks import shared_folder
-from erpflow.sources.tables import SourceFolder, read_source
+from erpflow.sources.sinks import run_folder, shared_folder
+from erpflow.sources.tables import SourceFolder, read_source, stream_path
+from erpflow.streaming import monthly_tables as st
 
 
 def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -411,3 +412,32 @@ def run_data_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.full_refresh(spark, SourceFolder(spark, source_dir).readers(), warehouse(spark, source_dir))
+
+
+# ---- streaming ------------------------------------------------------------------------
+
+def streaming_monthly_movement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly movement kept current from the movement-line files as a stream."""
+    run = run_folder(spark, "movement-stream")
+    lines_path = stream_path(spark, source_dir, "stock_move_line")
+    schema = _src(spark, source_dir, "stock_move_line").schema
+    return st.run_movement_stream(
+        spark,
+        lines_path,
+        schema,
+        _src(spark, source_dir, "stock_move"),
+        _src(spark, source_dir, "stock_picking"),
+        _src(spark, source_dir, "stock_picking_type"),
+        f"{run}/monthly_movement",
+        f"{run}/checkpoint",
+    )
+
+
+def streaming_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly stock value kept current from the valuation-layer files as a stream."""
+    run = run_folder(spark, "stock-value-stream")
+    layers_path = stream_path(spark, source_dir, "stock_valuation_layer")
+    schema = _src(spark, source_dir, "stock_valuation_layer").schema
+    return st.run_stock_value_stream(
+        spark, layers_path, schema, f"{run}/monthly_stock_value", f"{run}/checkpoint"
+    )

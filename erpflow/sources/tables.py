@@ -57,3 +57,21 @@ class SourceFolder(Mapping[str, DataFrame]):
     def readers(self) -> dict[str, Callable[[], DataFrame]]:
         """One deferred reader per source, so a failing read can be isolated."""
         return {n: (lambda n=n: read_source(self._spark, self._folder, n)) for n in self._names}
+
+
+def stream_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path for a file stream over a source table.
+
+    A table stored as a folder of files is streamed from the folder. A table stored
+    as one file is streamed through a glob that matches exactly that file (a file
+    stream needs a folder or a pattern, not a file).
+    """
+    path = table_path(folder, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    base = path.rstrip("/")
+    head, _, file_name = base.rpartition("/")
+    return f"{head}/[{file_name[0]}]{file_name[1:]}"
