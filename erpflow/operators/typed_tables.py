@@ -233,6 +233,23 @@ def purchase_budgets(purchase_budget: DataFrame) -> DataFrame:
     return project(df.where(valid(df, "month", "date")), PURCHASE_BUDGETS)
 
 
+def budget_sheets(sheets: DataFrame) -> DataFrame:
+    """Typed budgets from workbook rows, keeping the workbook and row they came from.
+
+    Same rules as `purchase_budgets`: a row without a month is dropped, the day of the
+    month is kept as written, and the budget may be null or negative.
+    """
+    df = sheets.where(valid(sheets, "month", "date"))
+    return df.select(
+        F.regexp_extract("workbook", r"([^/]+)$", 1).alias("workbook"),
+        "sheet_row",
+        convert(df, "month", "date").alias("month"),
+        convert(df, "budget", "double").alias("budget"),
+        convert(df, "category", "text").alias("category"),
+        convert(df, "notes", "text").alias("notes"),
+    )
+
+
 def plan_parse_failures(target_sales: DataFrame) -> DataFrame:
     """Rows of the target file that cannot be used, with the first problem found.
 
