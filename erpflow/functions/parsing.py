@@ -6,8 +6,9 @@ it is parsed with a strict pattern; when it already carries a type it is convert
 directly. The same table description therefore builds a typed table from the raw
 layer or straight from typed sources, with identical results.
 
-All converters are built from native Spark expressions so they stay inside
-whole-stage code generation; none of them evaluates Python per row.
+Converters are written as Spark SQL expressions (`*_sql` functions). They evaluate
+as native expressions inside whole-stage code generation, none runs Python per row,
+and a projection of many columns is sent to the JVM as one `selectExpr` call.
 """
 
 from __future__ import annotations
@@ -24,141 +25,166 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, T.StringType)
 
 
-def _trimmed(df: DataFrame, name: str) -> Column:
-    return F.trim(F.col(name))
+def _dtype(df: DataFrame, name: str) -> T.DataType:
+    return df.schema[name].dataType
 
 
-def present(df: DataFrame, name: str) -> Column:
-    """Value is given: not null and, for text, not the empty string."""
-    c = F.col(name)
+def present_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
     if is_text(df, name):
-        return c.isNotNull() & (c != F.lit(""))
-    return c.isNotNull()
+        return f"({c} IS NOT NULL AND {c} <> '')"
+    return f"({c} IS NOT NULL)"
 
 
-def as_long(df: DataFrame, name: str) -> Column:
-    """64-bit integer; text accepts whole numbers and integral floats such as '12.0'."""
+def long_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
     if is_text(df, name):
-        digits = F.regexp_extract(_trimmed(df, name), INTEGER_PATTERN, 1)
-        return digits.try_cast("bigint")
-    return F.col(name).try_cast("bigint")
+        return f"TRY_CAST(regexp_extract(trim({c}), r'{INTEGER_PATTERN}', 1) AS BIGINT)"
+    return f"TRY_CAST({c} AS BIGINT)"
 
 
-def as_double(df: DataFrame, name: str) -> Column:
-    """Double; text accepts decimal and scientific notation only."""
+def double_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
     if is_text(df, name):
-        t = _trimmed(df, name)
-        return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.col(name).cast("double")
+        return f"CASE WHEN trim({c}) RLIKE r'{NUMBER_PATTERN}' THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+    return f"CAST({c} AS DOUBLE)"
 
 
-def as_date(df: DataFrame, name: str) -> Column:
-    """Calendar date; text must start with a real YYYY-MM-DD date, the rest is ignored."""
-    c = F.col(name)
+def date_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
     if is_text(df, name):
-        t = _trimmed(df, name)
-        return F.when(t.rlike(ISO_DATE_PREFIX), F.substring(t, 1, 10).try_cast("date"))
-    return c.cast("date")
+        return (
+            f"CASE WHEN trim({c}) RLIKE r'{ISO_DATE_PREFIX}' "
+            f"THEN TRY_CAST(substring(trim({c}), 1, 10) AS DATE) END"
+        )
+    return f"CAST({c} AS DATE)"
 
 
-def truncate_ntz(c: Column, digits: int) -> Column:
+def truncate_ntz_sql(expr: str, digits: int) -> str:
     """Drop sub-second digits beyond `digits` (0 = whole seconds, 3 = milliseconds).
 
     Works on the wall-clock value of a timestamp without time zone, so the result
     does not depend on the session time zone.
     """
+    unit = 10 ** (6 - digits)
+    drop = f"(CAST(date_part('SECOND', {expr}) * 1000000 AS BIGINT) % {unit})"
+    return f"timestampadd(MICROSECOND, -{drop}, {expr})"
+
+
+def truncate_ntz(c: Column, digits: int) -> Column:
     micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
-    drop = micros % F.lit(10 ** (6 - digits))
-    return F.timestamp_add("MICROSECOND", -drop, c)
+    return F.timestamp_add("MICROSECOND", -(micros % F.lit(10 ** (6 - digits))), c)
 
 
-def _as_timestamp(df: DataFrame, name: str, digits: int) -> Column:
-    c = F.col(name)
+def timestamp_sql(df: DataFrame, name: str, digits: int) -> str:
+    c = quoted(name)
     if is_text(df, name):
-        t = _trimmed(df, name)
+        # The first 19 (or 19 + 1 + digits) characters hold exactly the wanted precision.
         width = 19 if digits == 0 else 20 + digits
-        parsed = F.substring(t, 1, width).try_cast("timestamp_ntz")
-        return F.when(t.rlike(ISO_DATE_PREFIX), truncate_ntz(parsed, digits))
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.TimestampType):
-        c = c.cast("timestamp_ntz")
-    elif not isinstance(dtype, T.TimestampNTZType):
-        c = c.cast("timestamp_ntz")
-    return truncate_ntz(c, digits)
+        return (
+            f"CASE WHEN trim({c}) RLIKE r'{ISO_DATE_PREFIX}' "
+            f"THEN TRY_CAST(substring(trim({c}), 1, {width}) AS TIMESTAMP_NTZ) END"
+        )
+    value = c if isinstance(_dtype(df, name), T.TimestampNTZType) else f"CAST({c} AS TIMESTAMP_NTZ)"
+    return truncate_ntz_sql(value, digits)
 
 
-def as_seconds(df: DataFrame, name: str) -> Column:
-    """Timestamp without zone, cut to whole seconds."""
-    return _as_timestamp(df, name, 0)
+def text_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
+    value = c if is_text(df, name) else f"CAST({c} AS STRING)"
+    return f"NULLIF({value}, '')"
 
 
-def as_millis(df: DataFrame, name: str) -> Column:
-    """Timestamp without zone, cut to whole milliseconds (finer digits dropped)."""
-    return _as_timestamp(df, name, 3)
+def raw_text_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
+    value = c if is_text(df, name) else f"CAST({c} AS STRING)"
+    return f"COALESCE({value}, '')"
 
 
-def as_text(df: DataFrame, name: str) -> Column:
-    """Text with '' turned into null; everything else untouched."""
-    c = F.col(name)
-    if not is_text(df, name):
-        c = c.cast("string")
-    return F.nullif(c, F.lit(""))
+def _flag_words_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
+    if is_text(df, name):
+        return c
+    b = f"CAST({c} AS BOOLEAN)"
+    return f"CASE WHEN {b} THEN 'True' WHEN NOT {b} THEN 'False' END"
 
 
-def as_raw_text(df: DataFrame, name: str) -> Column:
-    """Text exactly as stored, with null given as ''."""
-    c = F.col(name)
-    if not is_text(df, name):
-        c = c.cast("string")
-    return F.coalesce(c, F.lit(""))
+def flag_raw_sql(df: DataFrame, name: str) -> str:
+    return f"COALESCE({_flag_words_sql(df, name)}, '')"
 
 
-def _flag_words(df: DataFrame, name: str) -> Column:
-    c = F.col(name)
-    if is_text(df, name):
-        return c
-    b = c.cast("boolean")
-    return F.when(b, F.lit("True")).when(~b, F.lit("False"))
+def flag_or_null_sql(df: DataFrame, name: str) -> str:
+    return f"NULLIF({_flag_words_sql(df, name)}, '')"
 
 
-def as_flag_raw(df: DataFrame, name: str) -> Column:
-    """Boolean as 'True' / 'False', a missing flag as ''."""
-    return F.coalesce(_flag_words(df, name), F.lit(""))
+SQL_CONVERTERS = {
+    "long": long_sql,
+    "double": double_sql,
+    "date": date_sql,
+    "seconds": lambda df, name: timestamp_sql(df, name, 0),
+    "millis": lambda df, name: timestamp_sql(df, name, 3),
+    "text": text_sql,
+    "raw": raw_text_sql,
+    "flag_raw": flag_raw_sql,
+    "flag_or_null": flag_or_null_sql,
+}
 
 
-def as_flag_or_null(df: DataFrame, name: str) -> Column:
-    """Boolean as 'True' / 'False', a missing flag as null."""
-    return F.nullif(_flag_words(df, name), F.lit(""))
+def convert_sql(df: DataFrame, name: str, kind: str) -> str:
+    return SQL_CONVERTERS[kind](df, name)
 
 
-def normalised(c: Column) -> Column:
-    """Leading and trailing spaces removed (tabs kept), then lower case."""
-    return F.lower(F.trim(c))
+def convert(df: DataFrame, name: str, kind: str) -> Column:
+    """Column converting `name` to `kind` (see SQL_CONVERTERS for the kinds)."""
+    return F.expr(convert_sql(df, name, kind))
 
 
-CONVERTERS = {
-    "long": as_long,
-    "double": as_double,
-    "date": as_date,
-    "seconds": as_seconds,
-    "millis": as_millis,
-    "text": as_text,
-    "raw": as_raw_text,
-    "flag_raw": as_flag_raw,
-    "flag_or_null": as_flag_or_null,
-}
+def valid_sql(df: DataFrame, name: str, kind: str) -> str:
+    if is_text(df, name):
+        return f"({convert_sql(df, name, kind)} IS NOT NULL)"
+    return f"({quoted(name)} IS NOT NULL)"
 
 
-def convert(df: DataFrame, name: str, kind: str) -> Column:
-    return CONVERTERS[kind](df, name)
+def present(df: DataFrame, name: str) -> Column:
+    """Value is given: not null and, for text, not the empty string."""
+    return F.expr(present_sql(df, name))
 
 
 def valid(df: DataFrame, name: str, kind: str) -> Column:
     """The converted value is not null (for typed input: the value is present)."""
-    if is_text(df, name):
-        return convert(df, name, kind).isNotNull()
-    return F.col(name).isNotNull()
+    return F.expr(valid_sql(df, name, kind))
+
+
+def as_long(df: DataFrame, name: str) -> Column:
+    return convert(df, name, "long")
+
+
+def as_double(df: DataFrame, name: str) -> Column:
+    return convert(df, name, "double")
+
+
+def as_date(df: DataFrame, name: str) -> Column:
+    return convert(df, name, "date")
+
+
+def as_seconds(df: DataFrame, name: str) -> Column:
+    """Timestamp without zone, cut to whole seconds."""
+    return convert(df, name, "seconds")
+
+
+def as_millis(df: DataFrame, name: str) -> Column:
+    """Timestamp without zone, cut to whole milliseconds (finer digits dropped)."""
+    return convert(df, name, "millis")
+
+
+def normalised(c: Column) -> Column:
+    """Leading and trailing spaces removed (tabs kept), then lower case."""
+    return F.lower(F.trim(c))

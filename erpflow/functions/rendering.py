@@ -14,34 +14,37 @@ a type and every typed table is rebuilt from one uniform representation. Rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from erpflow.functions.parsing import quoted
 
-def _timestamp_text(c: Column) -> Column:
+
+def _timestamp_text_sql(c: str) -> str:
     # Casting a timestamp without zone to text gives the wall-clock value with the
     # fraction's trailing zeros removed; pad the fraction back to six digits.
-    s = c.cast("timestamp_ntz").cast("string")
-    whole = F.substring_index(s, ".", 1)
-    fraction = F.rpad(F.substring_index(s, ".", -1), 6, "0")
-    return F.when(s.contains("."), F.concat(whole, F.lit("."), fraction)).otherwise(s)
+    s = f"CAST(CAST({c} AS TIMESTAMP_NTZ) AS STRING)"
+    return (
+        f"CASE WHEN contains({s}, '.') "
+        f"THEN concat(substring_index({s}, '.', 1), '.', rpad(substring_index({s}, '.', -1), 6, '0')) "
+        f"ELSE {s} END"
+    )
 
 
-def to_text(df: DataFrame, name: str) -> Column:
-    c = F.col(name)
+def to_text_sql(df: DataFrame, name: str) -> str:
+    c = quoted(name)
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
         text = c
     elif isinstance(dtype, T.BooleanType):
-        text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
+        text = f"CASE WHEN {c} THEN 'True' WHEN NOT {c} THEN 'False' END"
     elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        text = _timestamp_text(c)
+        text = _timestamp_text_sql(c)
     else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit(""))
+        text = f"CAST({c} AS STRING)"
+    return f"COALESCE({text}, '')"
 
 
 def stringify(df: DataFrame) -> DataFrame:
     """Every column as text, same names and order, one output row per input row."""
-    return df.select([to_text(df, name).alias(name) for name in df.columns])
+    return df.selectExpr(*[f"{to_text_sql(df, name)} AS {quoted(name)}" for name in df.columns])

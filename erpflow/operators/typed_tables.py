@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erpflow.functions.parsing import convert, present, valid
+from erpflow.functions.parsing import convert, convert_sql, present, quoted, valid
 
 Spec = list[tuple[str, str, str]]
 
@@ -166,7 +166,8 @@ PURCHASE_BUDGETS: Spec = [("month", "month", "date"), ("budget", "budget", "doub
 
 
 def project(df: DataFrame, spec: Spec) -> DataFrame:
-    return df.select([convert(df, src, kind).alias(out) for out, src, kind in spec])
+    """Convert and rename the columns of `spec`, as a single projection."""
+    return df.selectExpr(*[f"{convert_sql(df, src, kind)} AS {quoted(out)}" for out, src, kind in spec])
 
 
 def sales_orders(sale_order: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ as one uninterrupted run.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from erpflow.operators import slow_moving as sm
 from erpflow.operators import stock_value as sv
 from erpflow.operators import typed_tables as tt
 from erpflow.sources.raw_layer import load_raw_layer
-from erpflow.sources.sinks import ensure_layer, read_table, replace_table, write_sorted
+from erpflow.sources.sinks import ensure_layer, read_table, replace_table_counted, write_sorted
 
 TYPED_TABLES = (
     "sales_orders",
@@ -80,22 +81,21 @@ class _RawTables(Mapping[str, DataFrame]):
         return 0
 
 
-def build_typed_tables(spark: SparkSession, raw_root: str, typed_root: str) -> DataFrame:
+def build_typed_tables(spark: SparkSession, raw_root: str, typed_root: str, parallelism: int = 4) -> DataFrame:
     """Build and write the fourteen typed tables from the raw layer; report row counts.
 
-    monthly_stock_value is built from the written valuation_layers table.
+    The thirteen tables that read only the raw layer are written concurrently;
+    monthly_stock_value is then built from the written valuation_layers table.
     """
     ensure_layer(spark, typed_root)
     builders = typed_builders(_RawTables(spark, raw_root))
-    counts = []
-    for name in TYPED_TABLES:
-        if name == "monthly_stock_value":
-            df = sv.monthly_stock_value(read_table(spark, typed_root, "valuation_layers"))
-        else:
-            df = builders[name]()
-        replace_table(df, typed_root, name)
-        counts.append((name, read_table(spark, typed_root, name).count()))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(lambda b=build, n=name: replace_table_counted(b(), typed_root, n))
+                   for name, build in builders.items()}
+        counts = {name: f.result() for name, f in futures.items()}
+    stock_value = sv.monthly_stock_value(read_table(spark, typed_root, "valuation_layers"))
+    counts["monthly_stock_value"] = replace_table_counted(stock_value, typed_root, "monthly_stock_value")
+    return spark.createDataFrame([(name, counts[name]) for name in TYPED_TABLES], "table string, rows bigint")
 
 
 def score_slow_moving(

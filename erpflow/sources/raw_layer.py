@@ -3,17 +3,20 @@
 Each source is read, every column turned into text (see
 `erpflow.functions.rendering`), and written as a full replacement of its raw table.
 Loads are independent: a source that cannot be read or written is reported as failed
-and leaves its previous raw table in place, and the other sources still load.
+and leaves its previous raw table in place, and the other sources still load. The
+loads are submitted concurrently, so small tables share the cluster instead of
+waiting for each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erpflow.functions.rendering import stringify
-from erpflow.sources.sinks import ensure_layer, layer_table
+from erpflow.sources.sinks import ensure_layer, replace_table_counted
 
 REPORT_SCHEMA = "source string, status string, rows bigint, error string"
 
@@ -25,25 +28,26 @@ def load_source(reader: Callable[[], DataFrame], raw_root: str, name: str) -> in
     or unreadable source fails here and the previous raw table stays untouched.
     """
     raw = stringify(reader())
-    raw.schema  # force analysis before the write starts
-    path = layer_table(raw_root, name)
-    raw.write.mode("overwrite").parquet(path)
-    written = raw.sparkSession.read.parquet(path)
-    # Parquet row counts come from file footers, so this does not rescan the data.
-    return written.count()
+    return replace_table_counted(raw, raw_root, name)
+
+
+def _attempt(reader: Callable[[], DataFrame], raw_root: str, name: str) -> tuple:
+    try:
+        return (name, "ok", load_source(reader, raw_root, name), None)
+    except Exception as exc:  # one failing source must not stop the others
+        first_line = str(exc).splitlines()[0] if str(exc) else ""
+        return (name, "failed", None, f"{type(exc).__name__}: {first_line}"[:1000])
 
 
 def load_raw_layer(
-    spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]], raw_root: str
+    spark: SparkSession,
+    readers: Mapping[str, Callable[[], DataFrame]],
+    raw_root: str,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Load every source into the raw layer and return one report row per source."""
     ensure_layer(spark, raw_root)
-    report = []
-    for name, reader in readers.items():
-        try:
-            rows = load_source(reader, raw_root, name)
-            report.append((name, "ok", rows, None))
-        except Exception as exc:  # one failing source must not stop the others
-            message = f"{type(exc).__name__}: {str(exc).splitlines()[0] if str(exc) else ''}"
-            report.append((name, "failed", None, message[:1000]))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [pool.submit(_attempt, reader, raw_root, name) for name, reader in readers.items()]
+        report = [f.result() for f in futures]
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def ensure_layer(spark: SparkSession, root: str) -> str:
@@ -32,6 +33,16 @@ def replace_table(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def replace_table_counted(df: DataFrame, root: str, name: str) -> int:
+    """`replace_table`, returning the number of rows written.
+
+    The count is observed while the rows are written, so it costs no second pass.
+    """
+    observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+    replace_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), root, name)
+    return int(observation.get["rows"])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(layer_table(root, name))
 
