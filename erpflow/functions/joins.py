@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIMENSION_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast when it holds at most `max_rows` rows.
+
+    The size is checked with one bounded count (at most max_rows + 1 rows are read).
+    A larger table is returned unchanged, so the join falls back to a shuffled join,
+    where adaptive execution can still split skewed partitions. Used for dimension
+    lookups keyed on a low-cardinality column, where a shuffle would send every fact
+    row with the same key to one task.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erpflow.functions.calendar import days_to_next_month, month_start
+from erpflow.functions.joins import broadcast_if_small
 from erpflow.functions.parsing import convert, normalised, present
 
 MOVEMENT_COLUMNS = ["product_id", "month", "txn_count", "total_qty", "avg_qty", "max_qty", "gap_days"]
@@ -22,9 +23,9 @@ def outgoing_done_pickings(stock_picking: DataFrame, stock_picking_type: DataFra
         convert(sp, "id", "long").alias("picking_id"),
         convert(sp, "picking_type_id", "long").alias("picking_type_id"),
     )
-    # The type table has one row per kind of transfer; the optimizer broadcasts it
-    # once its measured size is under the broadcast threshold.
-    return done.join(outgoing, "picking_type_id", "left_semi").select("picking_id")
+    # Pickings hold only a handful of distinct type ids: a shuffle on that key would put
+    # all pickings of a type into one task, so the (checked) small type list is broadcast.
+    return done.join(broadcast_if_small(outgoing), "picking_type_id", "left_semi").select("picking_id")
 
 
 def delivered_lines(

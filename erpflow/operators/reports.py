@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpflow.functions.calendar import fractional_days, month_start
+from erpflow.functions.joins import broadcast_if_small
 
 INTERNAL_LOCATIONS = (8, 18, *range(30, 46))
 
@@ -145,7 +146,7 @@ def late_receipts(
         F.col("date_deadline") < cutoff, F.lit(False)
     ) | F.coalesce(F.col("scheduled_date") < cutoff, F.lit(False))
     rows = stock_picking.where(F.col("state").isin(list(open_states)) & late).join(
-        incoming, "picking_type_id", "left_semi"
+        broadcast_if_small(incoming), "picking_type_id", "left_semi"
     )
     columns = ["picking_id", "name", "origin", "partner_id", "scheduled_date", "date_deadline", "state"]
     rows = rows.select(F.col("id").alias("picking_id"), *columns[1:])

@@ -13,6 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpflow.functions.joins import broadcast_if_small
 from erpflow.operators import approx as ax
 from erpflow.operators import demand as dm
 from erpflow.operators import kpis as kp
@@ -238,7 +239,7 @@ def report_top_products_received_job(spark: SparkSession, source_dir: str) -> Da
         F.col("id").alias("picking_type_id")
     )
     received = _src(spark, source_dir, "stock_move").where(F.col("state") == "done").join(
-        incoming, "picking_type_id", "left_semi"
+        broadcast_if_small(incoming), "picking_type_id", "left_semi"
     )
     per_product = received.groupBy("product_id").agg(
         F.sum("quantity").alias("quantity"),
