@@ -36,3 +36,27 @@ def monthly_stock_value(valuation_layers: DataFrame) -> DataFrame:
         "product_id",
         F.greatest(F.col("remaining_value"), F.lit(0.0)).alias("stock_value"),
     )
+
+
+def stock_turnover(stock_valuation_layer: DataFrame, stock_value: DataFrame) -> DataFrame:
+    """Monthly inventory turnover: cost of goods delivered over month-end stock value.
+
+    Delivered cost is the value taken out of stock by outgoing valuation layers
+    (negative value) created in the month; stock value is the month's total of
+    monthly_stock_value. Months present on either side appear; turnover is null when
+    the stock value is zero or missing.
+    """
+    cost = (
+        stock_valuation_layer.where((F.col("value") < 0) & F.col("create_date").isNotNull())
+        .groupBy(month_start(F.col("create_date")).alias("month"))
+        .agg((-F.sum("value")).alias("delivered_cost"), F.count(F.lit(1)).alias("delivery_layers"))
+    )
+    value = stock_value.groupBy("month").agg(F.sum("stock_value").alias("stock_value"))
+    joined = cost.join(value, "month", "full")
+    return joined.select(
+        "month",
+        F.coalesce("delivered_cost", F.lit(0.0)).alias("delivered_cost"),
+        F.coalesce("delivery_layers", F.lit(0)).cast("bigint").alias("delivery_layers"),
+        "stock_value",
+        F.when(F.col("stock_value") != 0, F.coalesce("delivered_cost", F.lit(0.0)) / F.col("stock_value")).alias("turnover"),
+    )

@@ -106,6 +106,10 @@ def monthly_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sv.monthly_stock_value(valuation_layers_job(spark, source_dir))
 
 
+def stock_turnover_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sv.stock_turnover(_src(spark, source_dir, "stock_valuation_layer"), monthly_stock_value_job(spark, source_dir))
+
+
 # ---- slow-moving rule ---------------------------------------------------------------
 
 def slow_moving_flag_job(spark: SparkSession, source_dir: str) -> DataFrame:
