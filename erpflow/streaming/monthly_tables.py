@@ -2,11 +2,13 @@
 
 Executed movement lines and valuation layers are read as file streams. The monthly
 aggregation keeps one state entry per (product, month) and has no watermark, so a
-late or back-dated row still updates the month it belongs to. After each micro-batch
-the complete result is written as a snapshot table with `foreachBatch`; rewriting
-the complete result is idempotent, so a batch replayed after a failure writes the
-same snapshot again. Offsets and state live in the checkpoint folder: a stopped job
-restarts from its last committed batch without losing or double-counting a row.
+late or back-dated row still updates the month it belongs to. Each micro-batch emits
+only the (product, month) rows it changed (update mode), with their full current
+values; `foreachBatch` merges them into the result table, which is partitioned by
+month, and rewrites only the months the batch touched. Because the emitted rows are
+totals rather than increments, a batch replayed after a failure merges to the same
+table. Offsets and state live in the checkpoint folder: a stopped job restarts from
+its last committed batch without losing or double-counting a row.
 
 The state holds one entry per product and month, so it grows with the catalogue and
 the calendar, not with the number of rows streamed.
@@ -20,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from erpflow.operators.movement import delivered_lines, monthly_movement_from_lines
+from erpflow.operators.movement import MOVEMENT_COLUMNS, delivered_lines, monthly_movement_from_lines
 from erpflow.operators.stock_value import monthly_stock_value
 from erpflow.operators.typed_tables import valuation_layers
+from erpflow.sources.sinks import shared_folder
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,19 +47,50 @@ def file_stream(
     return reader.parquet(path)
 
 
-def _snapshot_writer(output_path: str) -> Callable[[DataFrame, int], None]:
+def _table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def merge_by_month(updates: DataFrame, output_path: str, keys: list[str]) -> None:
+    """Merge rows keyed by `keys` into a month-partitioned table, replacing changed rows.
+
+    Only the months present in `updates` are rewritten (dynamic partition overwrite);
+    the merged months are checkpointed first so the table is never overwritten while
+    it is being read.
+    """
+    spark = updates.sparkSession
+    if _table_exists(spark, output_path):
+        current = spark.read.parquet(output_path)
+        months = updates.select("month").distinct()
+        untouched = current.join(months, "month", "left_semi").join(updates.select(*keys), keys, "left_anti")
+        merged = untouched.unionByName(updates.select(*current.columns))
+    else:
+        merged = updates
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(output_path)
+    )
+
+
+def _merging_writer(output_path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        if not batch.isEmpty():
+            merge_by_month(batch, output_path, keys)
 
     return write
 
 
-def start_snapshot(
-    result: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
+def start_merging(
+    result: DataFrame, output_path: str, checkpoint_path: str, keys: list[str], available_now: bool = True
 ) -> StreamingQuery:
     writer = (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(output_path))
+        result.writeStream.outputMode("update")
+        .foreachBatch(_merging_writer(output_path, keys))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -90,14 +124,18 @@ def run_movement_stream(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consume every line file available now, then return the current snapshot."""
+    """Consume every line file available now, then return the current table."""
     _prefer_rocksdb(spark)
     lines = file_stream(spark, lines_path, lines_schema, max_files_per_trigger)
-    query = start_snapshot(
-        monthly_movement_stream(lines, stock_move, stock_picking, stock_picking_type), output_path, checkpoint_path
+    shared_folder(spark)
+    query = start_merging(
+        monthly_movement_stream(lines, stock_move, stock_picking, stock_picking_type),
+        output_path,
+        checkpoint_path,
+        ["product_id", "month"],
     )
     query.awaitTermination()
-    return spark.read.parquet(output_path)
+    return spark.read.parquet(output_path).select(*MOVEMENT_COLUMNS)
 
 
 def run_stock_value_stream(
@@ -108,9 +146,10 @@ def run_stock_value_stream(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Consume every valuation-layer file available now, then return the snapshot."""
+    """Consume every valuation-layer file available now, then return the current table."""
     _prefer_rocksdb(spark)
     layers = file_stream(spark, layers_path, layers_schema, max_files_per_trigger)
-    query = start_snapshot(monthly_stock_value_stream(layers), output_path, checkpoint_path)
+    shared_folder(spark)
+    query = start_merging(monthly_stock_value_stream(layers), output_path, checkpoint_path, ["product_id", "month"])
     query.awaitTermination()
-    return spark.read.parquet(output_path)
+    return spark.read.parquet(output_path).select("month", "product_id", "stock_value")
