@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # (table, column) pairs that must never be null.
@@ -232,7 +232,7 @@ def run_data_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     negative_found = (
         non_negative(tables).groupBy("table").agg(F.count(F.lit(1)).alias("found"))
-        .join(_declared([(t, ",".join(cs)) for t, cs in NON_NEGATIVE_TESTS]), "table")
+        .join(_declared(tables["monthly_movement"].sparkSession, [(t, ",".join(cs)) for t, cs in NON_NEGATIVE_TESTS]), "table")
     )
     report.append(
         _with_zero_counts(negative_found, [(t, ",".join(cs)) for t, cs in NON_NEGATIVE_TESTS], "non_negative")
@@ -259,17 +259,15 @@ def run_data_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(report).select("table", "test", "columns", F.col("failures").cast("bigint"))
 
 
-def _declared(pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def _declared(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """The declared (table, column) list as a literal table of len(pairs) rows."""
     rows = F.array(*[F.struct(F.lit(t).alias("table"), F.lit(c).alias("column")) for t, c in pairs])
-    from pyspark.sql import SparkSession
-
-    return SparkSession.getActiveSession().range(1).select(F.inline(rows))
+    return spark.range(1).select(F.inline(rows))
 
 
 def _with_zero_counts(found: DataFrame, pairs: Sequence[tuple[str, str]], test: str) -> DataFrame:
     """One row per declared test, with 0 where no violation was found."""
-    declared = _declared(pairs)
+    declared = _declared(found.sparkSession, pairs)
     joined = declared.join(F.broadcast(found.select("table", "column", "found")), ["table", "column"], "left")
     return joined.select(
         "table",

@@ -339,7 +339,7 @@ def dq_plan_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_unique_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = warehouse(spark, source_dir)
+    root = warehouse(spark, source_dir, "dq_unique_key")
     movement = monthly_movement_job(spark, source_dir)
     tables = typed_tables_lazy(spark, source_dir)
     tables[layers.SCORED_TABLE] = layers.score_slow_moving(spark, movement, root)
@@ -379,36 +379,40 @@ def demand_segment_scoring_job(spark: SparkSession, source_dir: str, split: str
     movement = monthly_movement_job(spark, source_dir)
     train = movement.where(F.col("month") < F.lit(split).cast("date"))
     model = dm.fit_demand_model(train)
-    model.save(spark, f"{warehouse(spark, source_dir)}/demand_model")
+    root = warehouse(spark, source_dir, "demand_segment_scoring")
+    model.save(spark, f"{root}/demand_model")
     scored = movement.where(F.col("month") >= F.lit(split).cast("date"))
     return model.score(scored).select("product_id", "month", "cluster_id", "demand_segment")
 
 
 # ---- the layer chain ------------------------------------------------------------------
 
-def warehouse(spark: SparkSession, source_dir: str) -> str:
-    """Stable warehouse folder for the given sources, under the cluster's shared folder,
-    so a rerun replaces the tables of the previous run."""
+def warehouse(spark: SparkSession, source_dir: str, job: str) -> str:
+    """Stable folder for one job's tables over the given sources, under the cluster's
+    shared folder: a rerun of the job replaces the tables of its previous run, and
+    different jobs never write the same tables."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/erpflow/warehouse-{key}"
+    return f"{shared_folder(spark)}/erpflow/warehouse-{key}/{job}"
 
 
 def load_raw_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_raw_layer(spark, SourceFolder(spark, source_dir).readers(), f"{warehouse(spark, source_dir)}/raw")
+    root = warehouse(spark, source_dir, "load_raw_layer")
+    return load_raw_layer(spark, SourceFolder(spark, source_dir).readers(), f"{root}/raw")
 
 
 def build_typed_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = warehouse(spark, source_dir)
+    root = warehouse(spark, source_dir, "build_typed_tables")
     load_raw_layer(spark, SourceFolder(spark, source_dir).readers(), f"{root}/raw")
     return layers.build_typed_tables(spark, f"{root}/raw", f"{root}/typed")
 
 
 def score_slow_moving_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.score_slow_moving(spark, monthly_movement_job(spark, source_dir), f"{warehouse(spark, source_dir)}/scored")
+    root = warehouse(spark, source_dir, "score_slow_moving")
+    return layers.score_slow_moving(spark, monthly_movement_job(spark, source_dir), f"{root}/scored")
 
 
 def run_data_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = warehouse(spark, source_dir)
+    root = warehouse(spark, source_dir, "run_data_tests")
     load_raw_layer(spark, SourceFolder(spark, source_dir).readers(), f"{root}/raw")
     layers.build_typed_tables(spark, f"{root}/raw", f"{root}/typed")
     layers.score_slow_moving(spark, layers.read_table(spark, f"{root}/typed", "monthly_movement"), f"{root}/typed")
@@ -416,7 +420,7 @@ def run_data_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.full_refresh(spark, SourceFolder(spark, source_dir).readers(), warehouse(spark, source_dir))
+    return layers.full_refresh(spark, SourceFolder(spark, source_dir).readers(), warehouse(spark, source_dir, "full_refresh"))
 
 
 # ---- streaming ------------------------------------------------------------------------
