@@ -38,54 +38,67 @@ def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # ---- typed tables -------------------------------------------------------------------
 
 def sales_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed sales quotations and orders, states and names kept as stored."""
     return tt.sales_orders(_src(spark, source_dir, "sale_order"))
 
 
 def purchase_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed purchase requests and orders, states and names kept as stored."""
     return tt.purchase_orders(_src(spark, source_dir, "purchase_order"))
 
 
 def stock_on_hand_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed stock quants: quant, product, location and on-hand quantity."""
     return tt.stock_on_hand(_src(spark, source_dir, "stock_quant"))
 
 
 def products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product variant with its template's attributes."""
     return tt.products(_src(spark, source_dir, "product_product"), _src(spark, source_dir, "product_template"))
 
 
 def moves_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed planned stock movements."""
     return tt.moves(_src(spark, source_dir, "stock_move"))
 
 
 def move_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed executed movement lines, repeated extract rows kept."""
     return tt.move_lines(_src(spark, source_dir, "stock_move_line"))
 
 
 def pickings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed transfer documents with their times and raw flags."""
     return tt.pickings(_src(spark, source_dir, "stock_picking"))
 
 
 def picking_types_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed transfer kinds."""
     return tt.picking_types(_src(spark, source_dir, "stock_picking_type"))
 
 
 def valuation_layers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed stock valuation entries with millisecond times."""
     return tt.valuation_layers(_src(spark, source_dir, "stock_valuation_layer"))
 
 
 def sales_targets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales targets parsed from the planning file's text."""
     return tt.sales_targets(_src(spark, source_dir, "target_sales"))
 
 
 def purchase_budgets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly purchase budgets from the budget sheet."""
     return tt.purchase_budgets(_src(spark, source_dir, "purchase_budget"))
 
 
 def plan_parse_failures_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the target file whose month or target cannot be used, with the problem."""
     return tt.plan_parse_failures(_src(spark, source_dir, "target_sales"))
 
 
 def purchase_receipts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per purchase order: planned date, first scheduled and last completed receipt, receipt count."""
     return rc.purchase_receipts(_src(spark, source_dir, "purchase_order"), _src(spark, source_dir, "stock_picking"))
 
 
@@ -99,58 +112,71 @@ def delivered_lines_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_movement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered movement per product and month."""
     return mv.monthly_movement_from_lines(delivered_lines_of(spark, source_dir))
 
 
 def monthly_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-end stock value per product from the latest valuation layer."""
     return sv.monthly_stock_value(valuation_layers_job(spark, source_dir))
 
 
 def stock_turnover_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly delivered cost over month-end stock value."""
     return sv.stock_turnover(_src(spark, source_dir, "stock_valuation_layer"), monthly_stock_value_job(spark, source_dir))
 
 
 # ---- slow-moving rule ---------------------------------------------------------------
 
 def slow_moving_flag_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slow-moving flag and its reason for every product-month with deliveries."""
     return sm.slow_moving_flag(monthly_movement_job(spark, source_dir))
 
 
 def kpi_dormant_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The recency rule for every month from a product's first delivery through 2026-12."""
     return sm.dormant_products(monthly_movement_job(spark, source_dir), through="2026-12-01")
 
 
 def product_month_panel_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movement, stock value and slow-moving flag side by side per product-month."""
     return sm.product_month_panel(monthly_movement_job(spark, source_dir), monthly_stock_value_job(spark, source_dir))
 
 
 # ---- KPIs ---------------------------------------------------------------------------
 
 def kpi_sales_achievement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed sales against the monthly target (goal: 100%)."""
     return kp.sales_achievement(sales_orders_job(spark, source_dir), sales_targets_job(spark, source_dir))
 
 
 def kpi_sales_conversion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the month's quotations that became orders (goal: 70%)."""
     return kp.sales_conversion(sales_orders_job(spark, source_dir))
 
 
 def kpi_vendor_on_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of confirmed orders received on or before the planned day (goal: 90%)."""
     return kp.vendor_on_time(purchase_receipts_job(spark, source_dir))
 
 
 def kpi_vendor_on_time_by_vendor_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The on-time share per vendor and month."""
     return kp.vendor_on_time(purchase_receipts_job(spark, source_dir), by=["vendor_id"])
 
 
 def kpi_budget_adherence_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed purchase spend against the monthly budget (goal: at most 90%)."""
     return kp.budget_adherence(purchase_orders_job(spark, source_dir), purchase_budgets_job(spark, source_dir))
 
 
 def kpi_slow_moving_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of stock value held in slow-moving products (goal: at most 25%)."""
     return kp.slow_moving_share(product_month_panel_job(spark, source_dir))
 
 
 def kpi_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five monthly KPIs in one table."""
     return kp.scorecard(
         {
             "sales_achievement": kpi_sales_achievement_job(spark, source_dir),
@@ -163,16 +189,19 @@ def kpi_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def vendor_lead_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Received confirmed orders, mean and rounded-up lead time and on-time share per vendor."""
     return kp.vendor_lead_time(purchase_receipts_job(spark, source_dir))
 
 
 # ---- approximate monthly statistics ---------------------------------------------------
 
 def approx_active_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines and approximate distinct products per month."""
     return ax.active_products(delivered_lines_of(spark, source_dir))
 
 
 def approx_receipt_delay_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile receipt delay per month."""
     return ax.receipt_delay_quantiles(purchase_receipts_job(spark, source_dir))
 
 
@@ -187,18 +216,22 @@ def _confirmed_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_top_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customers with the largest confirmed sales."""
     return rp.top_groups(_confirmed_sales(spark, source_dir), "partner_id")
 
 
 def report_top_salespersons_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten salespersons with the largest confirmed sales."""
     return rp.top_groups(_confirmed_sales(spark, source_dir), "user_id")
 
 
 def report_top_sales_teams_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales teams by confirmed sales, top ten."""
     return rp.top_groups(_confirmed_sales(spark, source_dir), "team_id")
 
 
 def report_top_vendors_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten vendors with the largest confirmed purchases."""
     return rp.top_groups(_confirmed_purchases(spark, source_dir), "partner_id")
 
 
@@ -213,20 +246,24 @@ _PURCHASE_DOCUMENT = [
 
 
 def report_top_quotations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest open quotations."""
     return rp.top_documents(_src(spark, source_dir, "sale_order"), ("draft", "sent"), _SALE_DOCUMENT)
 
 
 def report_top_sales_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest confirmed sales orders."""
     return rp.top_documents(_src(spark, source_dir, "sale_order"), ("sale", "done"), _SALE_DOCUMENT)
 
 
 def report_top_purchase_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The forty largest confirmed purchase orders."""
     return rp.top_documents(
         _src(spark, source_dir, "purchase_order"), ("purchase", "done"), _PURCHASE_DOCUMENT, n=40
     )
 
 
 def report_top_products_delivered_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the largest delivered quantity."""
     lines = delivered_lines_of(spark, source_dir)
     per_product = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -239,6 +276,7 @@ def report_top_products_delivered_job(spark: SparkSession, source_dir: str) -> D
 
 
 def report_top_products_received_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the largest quantity received from vendors."""
     incoming = _src(spark, source_dir, "stock_picking_type").where(F.col("code") == "incoming").select(
         F.col("id").alias("picking_type_id")
     )
@@ -259,35 +297,43 @@ def report_top_products_received_job(spark: SparkSession, source_dir: str) -> Da
 
 
 def report_monthly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed sales and purchase amounts per month."""
     return rp.monthly_trend(_src(spark, source_dir, "sale_order"), _src(spark, source_dir, "purchase_order"))
 
 
 def report_share_of_total_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's share of confirmed sales."""
     return rp.share_of_total(_confirmed_sales(spark, source_dir), "partner_id")
 
 
 def report_best_seller_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best-selling product and category by delivered quantity."""
     return rp.best_seller(delivered_lines_of(spark, source_dir), products_job(spark, source_dir))
 
 
 def report_late_receipts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten oldest overdue open receipts."""
     return rp.late_receipts(_src(spark, source_dir, "stock_picking"), _src(spark, source_dir, "stock_picking_type"))
 
 
 def report_stock_position_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-hand and reserved quantity per product in internal locations."""
     quants = _src(spark, source_dir, "stock_quant")
     return rp.stock_position(quants, "product_id", count_products=False)
 
 
 def report_stock_by_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-hand and reserved quantity per internal location."""
     return rp.stock_position(_src(spark, source_dir, "stock_quant"), "location_id")
 
 
 def report_stock_by_lot_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-hand and reserved quantity per lot in internal locations."""
     return rp.stock_position(_src(spark, source_dir, "stock_quant"), "lot_id")
 
 
 def report_inventory_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total valuation of storable products."""
     return rp.inventory_value(
         _src(spark, source_dir, "stock_valuation_layer"),
         _src(spark, source_dir, "product_product"),
@@ -296,10 +342,12 @@ def report_inventory_value_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def report_sales_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales measures for the last 30 days against the 30 days before."""
     return rp.sales_scorecard(_src(spark, source_dir, "sale_order"))
 
 
 def report_purchase_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchasing measures for the last 30 days against the 30 days before."""
     return rp.purchase_scorecard(_src(spark, source_dir, "purchase_order"), purchase_receipts_job(spark, source_dir))
 
 
@@ -314,31 +362,38 @@ def typed_tables_lazy(spark: SparkSession, source_dir: str) -> dict[str, DataFra
 
 
 def dq_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null counts of the columns that must never be null."""
     return qa.not_null(typed_tables_lazy(spark, source_dir))
 
 
 def dq_unique_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated values in the columns that must be unique."""
     return qa.unique(typed_tables_lazy(spark, source_dir))
 
 
 def dq_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State and code values outside their allowed lists."""
     return qa.accepted_values(typed_tables_lazy(spark, source_dir))
 
 
 def dq_relationships_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids of child tables without a product."""
     return qa.relationships(typed_tables_lazy(spark, source_dir))
 
 
 def dq_non_negative_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-months with a negative metric or stock value."""
     return qa.non_negative(typed_tables_lazy(spark, source_dir))
 
 
 def dq_plan_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Negative sales targets and purchase budgets."""
     t = typed_tables_lazy(spark, source_dir)
     return qa.plan_values(t["sales_targets"], t["purchase_budgets"])
 
 
 def dq_unique_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(product, month) keys repeated in the three monthly tables."""
     root = warehouse(spark, source_dir, "dq_unique_key")
     movement = monthly_movement_job(spark, source_dir)
     tables = typed_tables_lazy(spark, source_dir)
@@ -349,10 +404,12 @@ def dq_unique_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- demand segmentation --------------------------------------------------------------
 
 def feature_zscores_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population z-scores of the four demand features per product-month."""
     return dm.feature_zscores(monthly_movement_job(spark, source_dir))
 
 
 def demand_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The k-means cluster of every product-month."""
     return dm.demand_clusters(monthly_movement_job(spark, source_dir))
 
 
@@ -361,14 +418,17 @@ def _rule_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cluster_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unscaled feature means per cluster of line-count bands."""
     return dm.cluster_profile(_rule_clustered(spark, source_dir))
 
 
 def demand_segments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment names of the line-count band clusters."""
     return dm.demand_segments(cluster_profile_job(spark, source_dir))
 
 
 def slow_moving_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-month counts per flag value and per segment."""
     clustered = _rule_clustered(spark, source_dir)
     named = dm.with_segments(clustered, dm.demand_segments(dm.cluster_profile(clustered)))
     flag, _ = sm.slow_moving_columns(F.col("gap_days"), F.col("total_qty"))
@@ -376,6 +436,7 @@ def slow_moving_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def demand_segment_scoring_job(spark: SparkSession, source_dir: str, split: str = "2026-01-01") -> DataFrame:
+    """Clusters and segments of 2026 product-months from a model fitted on earlier months."""
     movement = monthly_movement_job(spark, source_dir)
     train = movement.where(F.col("month") < F.lit(split).cast("date"))
     model = dm.fit_demand_model(train)
@@ -396,22 +457,26 @@ def warehouse(spark: SparkSession, source_dir: str, job: str) -> str:
 
 
 def load_raw_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all sources into the raw text layer and report each load."""
     root = warehouse(spark, source_dir, "load_raw_layer")
     return load_raw_layer(spark, SourceFolder(spark, source_dir).readers(), f"{root}/raw")
 
 
 def build_typed_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw layer, build and write the fourteen typed tables, report their sizes."""
     root = warehouse(spark, source_dir, "build_typed_tables")
     load_raw_layer(spark, SourceFolder(spark, source_dir).readers(), f"{root}/raw")
     return layers.build_typed_tables(spark, f"{root}/raw", f"{root}/typed")
 
 
 def score_slow_moving_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write and return the scored, sorted slow-moving table."""
     root = warehouse(spark, source_dir, "score_slow_moving")
     return layers.score_slow_moving(spark, monthly_movement_job(spark, source_dir), f"{root}/scored")
 
 
 def run_data_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the typed and scored tables and run all 62 data tests."""
     root = warehouse(spark, source_dir, "run_data_tests")
     load_raw_layer(spark, SourceFolder(spark, source_dir).readers(), f"{root}/raw")
     layers.build_typed_tables(spark, f"{root}/raw", f"{root}/typed")
@@ -420,6 +485,7 @@ def run_data_tests_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole chain and report each stage."""
     return layers.full_refresh(spark, SourceFolder(spark, source_dir).readers(), warehouse(spark, source_dir, "full_refresh"))
 
 
