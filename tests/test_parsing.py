@@ -60,3 +60,19 @@ def test_rendering_rules(spark):
 def test_normalised_keeps_tabs(spark):
     df = spark.createDataFrame([(" Done ",), ("\tdone",), ("DONE",)], "s string")
     assert [r[0] for r in df.select(P.normalised(F.col("s"))).collect()] == ["done", "\tdone", "done"]
+
+
+def test_conversions_do_not_depend_on_the_session_time_zone(spark):
+    # 02:30 on 2024-03-10 does not exist in Los Angeles (clocks jump forward).
+    value = dt.datetime(2024, 3, 10, 2, 30, 5, 987654)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Kathmandu"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.createDataFrame([(value,)], "t timestamp_ntz")
+            row = df.select(P.as_seconds(df, "t"), P.as_millis(df, "t"), P.as_date(df, "t")).first()
+            seen.add((tuple(row), stringify(df).first()[0]))
+        assert seen == {((dt.datetime(2024, 3, 10, 2, 30, 5), dt.datetime(2024, 3, 10, 2, 30, 5, 987000), dt.date(2024, 3, 10)), "2024-03-10 02:30:05.987654")}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
