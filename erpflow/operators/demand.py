@@ -9,9 +9,11 @@ k-means, and each cluster is named from its unscaled profile:
 * ``balanced_regular``: anything else
 
 Only statistics and centroids (a few numbers per cluster) reach the driver; rows stay
-on the executors. The fit starts from Spark ML's k-means and then runs Lloyd steps as
-plain aggregations until the assignment is a fixed point: every row is nearest to its
-own cluster's centroid, and every centroid is the mean of its rows.
+on the executors. The fit seeds centers with k-means++ and then runs Lloyd steps, each
+one aggregation pass, until the assignment is a fixed point: every row is nearest to
+its own cluster's centroid, and every centroid is the mean of its rows. The seeding
+draws come from hashes of the rows' values, so the same data and seed give the same
+model however the data is partitioned.
 """
 
 from __future__ import annotations
@@ -89,13 +91,42 @@ def nearest_center(cols: list[Column], centers: list[list[float]]) -> Column:
     return best_index.cast("int")
 
 
+def _row_uniform(cols: list[Column], seed: int, draw: int) -> Column:
+    """A number in (0, 1) fixed by the row's values, the seed and the draw number.
+
+    Derived from a hash of the values rather than from a random generator, so the
+    same data gives the same draws however it is partitioned.
+    """
+    bits = F.abs(F.xxhash64(*cols, F.lit(seed), F.lit(draw)) % F.lit(1 << 53)).cast("double")
+    return (bits + F.lit(0.5)) / F.lit(float(1 << 53))
+
+
 def _initial_centers(data: DataFrame, cols: list[str], k: int, seed: int) -> list[list[float]]:
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
+    """k-means++ seeding: each next center is drawn with probability proportional to
+    its squared distance from the centers drawn so far.
 
-    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(data)
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
-    return [[float(v) for v in c] for c in model.clusterCenters()]
+    The weighted draw is an exponential race (the row with the smallest
+    -ln(u) / weight wins), so each center costs one aggregation pass that combines
+    map-side; rows at distance 0 are never drawn, which stops early when there are
+    fewer distinct rows than k.
+    """
+    refs = [F.col(c) for c in cols]
+    point = F.array(*refs)
+    centers: list[list[float]] = []
+    for draw in range(k):
+        u = _row_uniform(refs, seed, draw)
+        if centers:
+            weight = F.least(*[_squared_distance(refs, c) for c in centers]) if len(centers) > 1 else _squared_distance(refs, centers[0])
+            candidates = data.where(weight > F.lit(0.0))
+            key = -F.log(u) / weight
+        else:
+            candidates = data
+            key = -F.log(u)
+        row = candidates.select(F.min_by(point, F.struct(key, *refs)).alias("p")).first()
+        if row is None or row["p"] is None:
+            break
+        centers.append([float(v) for v in row["p"]])
+    return centers
 
 
 def _lloyd_step(data: DataFrame, cols: list[str], centers: list[list[float]]):
@@ -261,30 +292,40 @@ class DemandModel:
         return clustered.withColumn("demand_segment", name).drop(*Z_FEATURES)
 
 
-def fit_demand_model(movement: DataFrame, k: int = 3, seed: int = 42) -> DemandModel:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the cluster's checkpoint folder and continue from that copy.
+
+    Iterative steps then re-read the copy instead of re-running the joins that
+    produced it, also after an executor is lost.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def fit_demand_model(movement: DataFrame, k: int = 3, seed: int = 42, materialized: bool = False) -> "DemandModel":
     """Fit scaling, k-means and segment names on `movement`.
 
-    The scaled features are checkpointed to the cluster's checkpoint folder before the
-    iterative fit, so a lost executor re-reads them instead of re-running the joins
-    that produced them.
+    Unless the caller already did (`materialized=True`), the four features are
+    checkpointed first, so the scaling pass and every k-means step read one stored
+    copy.
     """
-    scaling = fit_scaling(movement)
-    scaled = movement.select(*FEATURES, *scaling.z_columns())
-    shared_folder(movement.sparkSession)
-    data = scaled.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    data = movement if materialized else materialize(movement.select(*FEATURES))
+    scaling = fit_scaling(data)
+    scaled = data.select(*FEATURES, *scaling.z_columns()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = fit_kmeans(data, list(Z_FEATURES), k=k, seed=seed)
+        centers = fit_kmeans(scaled, list(Z_FEATURES), k=k, seed=seed)
         names: dict[int, str] = {}
         if centers:
-            clustered = assign_clusters(data, list(Z_FEATURES), centers)
+            clustered = assign_clusters(scaled, list(Z_FEATURES), centers)
             rows = demand_segments(cluster_profile(clustered)).collect()
             names = {int(r["cluster_id"]): r["demand_segment"] for r in rows}
     finally:
-        data.unpersist()
+        scaled.unpersist()
     return DemandModel(scaling, centers, names)
 
 
 def demand_clusters(movement: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
     """Cluster id of every product-month from one k-means model over all of them."""
-    model = fit_demand_model(movement, k=k, seed=seed)
-    return model.score(movement).select("product_id", "month", "cluster_id")
+    stored = materialize(movement)
+    model = fit_demand_model(stored, k=k, seed=seed, materialized=True)
+    return model.score(stored).select("product_id", "month", "cluster_id")

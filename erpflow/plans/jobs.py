@@ -437,7 +437,7 @@ def slow_moving_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_segment_scoring_job(spark: SparkSession, source_dir: str, split: str = "2026-01-01") -> DataFrame:
     """Clusters and segments of 2026 product-months from a model fitted on earlier months."""
-    movement = monthly_movement_job(spark, source_dir)
+    movement = dm.materialize(monthly_movement_job(spark, source_dir))
     train = movement.where(F.col("month") < F.lit(split).cast("date"))
     model = dm.fit_demand_model(train)
     root = warehouse(spark, source_dir, "demand_segment_scoring")

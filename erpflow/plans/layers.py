@@ -108,7 +108,8 @@ def score_slow_moving(
     """
     if movement.isEmpty():
         raise ValueError("monthly movement is empty; the scored table was left unchanged")
-    model = dm.fit_demand_model(movement, k=k, seed=seed)
+    movement = dm.materialize(movement)
+    model = dm.fit_demand_model(movement, k=k, seed=seed, materialized=True)
     flag, reason = sm.slow_moving_columns(F.col("gap_days"), F.col("total_qty"))
     scored = model.score(movement).select(
         "month",
