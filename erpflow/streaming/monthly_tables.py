@@ -61,14 +61,12 @@ def merge_by_month(updates: DataFrame, output_path: str, keys: list[str]) -> Non
     it is being read.
     """
     spark = updates.sparkSession
+    merged = updates
     if _table_exists(spark, output_path):
         current = spark.read.parquet(output_path)
         months = updates.select("month").distinct()
         untouched = current.join(months, "month", "left_semi").join(updates.select(*keys), keys, "left_anti")
-        merged = untouched.unionByName(updates.select(*current.columns))
-    else:
-        merged = updates
-    merged = merged.checkpoint(eager=True)
+        merged = untouched.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -79,8 +77,11 @@ def merge_by_month(updates: DataFrame, output_path: str, keys: list[str]) -> Non
 
 def _merging_writer(output_path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            merge_by_month(batch, output_path, keys)
+        # The changed rows are used several times by the merge; store them once in the
+        # checkpoint folder rather than re-running the stateful aggregation for each use.
+        changed = batch.checkpoint(eager=True)
+        if not changed.isEmpty():
+            merge_by_month(changed, output_path, keys)
 
     return write
 
