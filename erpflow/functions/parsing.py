@@ -79,11 +79,6 @@ def truncate_ntz_sql(expr: str, digits: int) -> str:
     return f"timestampadd(MICROSECOND, -{drop}, {expr})"
 
 
-def truncate_ntz(c: Column, digits: int) -> Column:
-    micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
-    return F.timestamp_add("MICROSECOND", -(micros % F.lit(10 ** (6 - digits))), c)
-
-
 def timestamp_sql(df: DataFrame, name: str, digits: int) -> str:
     c = quoted(name)
     if is_text(df, name):

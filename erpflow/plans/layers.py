@@ -22,6 +22,7 @@ from erpflow.operators import stock_value as sv
 from erpflow.operators import typed_tables as tt
 from erpflow.sources.raw_layer import load_raw_layer
 from erpflow.sources.sinks import ensure_layer, read_table, replace_table_counted, write_sorted
+from erpflow.sources.tables import SOURCE_TABLES
 
 TYPED_TABLES = (
     "sales_orders",
@@ -68,17 +69,21 @@ def typed_builders(raw: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataF
 
 
 class _RawTables(Mapping[str, DataFrame]):
+    """The raw layer's tables, read on access."""
+
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root = spark, root
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in SOURCE_TABLES:
+            raise KeyError(name)
         return read_table(self._spark, self._root, name)
 
     def __iter__(self):
-        return iter(())
+        return iter(SOURCE_TABLES)
 
     def __len__(self) -> int:
-        return 0
+        return len(SOURCE_TABLES)
 
 
 def build_typed_tables(spark: SparkSession, raw_root: str, typed_root: str, parallelism: int = 4) -> DataFrame:

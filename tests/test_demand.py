@@ -45,6 +45,7 @@ def test_demand_clusters_is_a_fixed_point_on_real_movement(spark):
 
 
 def test_three_separated_blobs_are_recovered(spark):
+    # Made-up product-months in three well separated demand patterns.
     rng = np.random.default_rng(3)
     rows = []
     month = dt.date(2024, 1, 1)

@@ -8,6 +8,7 @@ from erpflow.operators import movement, stock_value, typed_tables
 
 
 def _build(spark):
+    # Made-up transfers, moves and lines for the test: product 1 gets every third line.
     rng = random.Random(11)
     types = [(1, "outgoing"), (2, "incoming"), (3, "Outgoing ")]
     pickings = [(p, rng.choice(["done", " Done", "cancel", "DONE "]), rng.choice([1, 2, 3])) for p in range(1, 201)]
