@@ -165,6 +165,34 @@ def stock_position(
     return rows.groupBy(dim).agg(*aggs)
 
 
+# Age bands of on-hand stock, in days since the quant came in: (label, first day, last day).
+AGE_BANDS = (("0-30", 0, 30), ("31-90", 31, 90), ("91-180", 91, 180), ("181-365", 181, 365), ("366+", 366, None))
+
+
+def inventory_aging(
+    stock_quant: DataFrame,
+    as_of: dt.date | str = "2026-12-01",
+    internal_locations: Sequence[int] = INTERNAL_LOCATIONS,
+    bands=AGE_BANDS,
+) -> DataFrame:
+    """On-hand stock in internal locations by age band of its incoming date.
+
+    Age is the number of days from the quant's in_date to `as_of`; a quant dated
+    after `as_of` falls in band 'future'. Per band: quants, distinct products and
+    summed quantity (nulls skipped).
+    """
+    age = F.datediff(F.to_date(F.lit(str(as_of))), F.to_date("in_date"))
+    band = F.when(age < 0, F.lit("future"))
+    for label, low, high in bands:
+        band = band.when(age >= low, F.lit(label)) if high is None else band.when(age <= high, F.lit(label))
+    rows = stock_quant.where(F.col("location_id").isin(list(internal_locations)) & F.col("in_date").isNotNull())
+    return rows.groupBy(band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("quants"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum("quantity").alias("on_hand"),
+    )
+
+
 def inventory_value(
     stock_valuation_layer: DataFrame,
     product_product: DataFrame,

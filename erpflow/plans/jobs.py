@@ -332,6 +332,11 @@ def report_stock_by_lot_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.stock_position(_src(spark, source_dir, "stock_quant"), "lot_id")
 
 
+def inventory_aging_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-hand stock in internal locations by age band of its incoming date."""
+    return rp.inventory_aging(_src(spark, source_dir, "stock_quant"))
+
+
 def report_inventory_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total valuation of storable products."""
     return rp.inventory_value(
