@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from erpflow.operators import kpis, movement, slow_moving, stock_value
 
