@@ -28,6 +28,30 @@ def outgoing_done_pickings(stock_picking: DataFrame, stock_picking_type: DataFra
     return done.join(broadcast_if_small(outgoing), "picking_type_id", "left_semi").select("picking_id")
 
 
+def delivered_moves(stock_move: DataFrame, stock_picking: DataFrame, stock_picking_type: DataFrame) -> DataFrame:
+    """(move_id, picking_id) of moves that belong to a done outgoing picking."""
+    sm = stock_move
+    move_pickings = sm.where(present(sm, "id")).select(
+        convert(sm, "id", "long").alias("move_id"),
+        convert(sm, "picking_id", "long").alias("picking_id"),
+    )
+    return move_pickings.join(outgoing_done_pickings(stock_picking, stock_picking_type), "picking_id", "left_semi")
+
+
+def done_lines_of_moves(stock_move_line: DataFrame, moves: DataFrame) -> DataFrame:
+    """Done lines with a product and a date, matched by move_id to `moves`."""
+    ml = stock_move_line
+    lines = ml.where(
+        present(ml, "id") & (normalised(F.col("state")) == F.lit("done"))
+    ).select(
+        convert(ml, "move_id", "long").alias("move_id"),
+        convert(ml, "product_id", "long").alias("product_id"),
+        convert(ml, "quantity", "double").alias("quantity"),
+        convert(ml, "date", "seconds").alias("moved_at"),
+    ).where(F.col("product_id").isNotNull() & F.col("moved_at").isNotNull())
+    return lines.join(moves, "move_id", "inner").select("product_id", "picking_id", "quantity", "moved_at")
+
+
 def delivered_lines(
     stock_move_line: DataFrame,
     stock_move: DataFrame,
@@ -40,27 +64,7 @@ def delivered_lines(
     move's own picking id. Lines without a product or a date drop out. Returns
     product_id, picking_id (the move's), quantity and moved_at.
     """
-    ml = stock_move_line
-    lines = ml.where(
-        present(ml, "id") & (normalised(F.col("state")) == F.lit("done"))
-    ).select(
-        convert(ml, "move_id", "long").alias("move_id"),
-        convert(ml, "product_id", "long").alias("product_id"),
-        convert(ml, "quantity", "double").alias("quantity"),
-        convert(ml, "date", "seconds").alias("moved_at"),
-    ).where(F.col("product_id").isNotNull() & F.col("moved_at").isNotNull())
-
-    sm = stock_move
-    move_pickings = sm.where(present(sm, "id")).select(
-        convert(sm, "id", "long").alias("move_id"),
-        convert(sm, "picking_id", "long").alias("picking_id"),
-    )
-    delivered_moves = move_pickings.join(
-        outgoing_done_pickings(stock_picking, stock_picking_type), "picking_id", "left_semi"
-    )
-    return lines.join(delivered_moves, "move_id", "inner").select(
-        "product_id", "picking_id", "quantity", "moved_at"
-    )
+    return done_lines_of_moves(stock_move_line, delivered_moves(stock_move, stock_picking, stock_picking_type))
 
 
 def monthly_movement_from_lines(lines: DataFrame) -> DataFrame:

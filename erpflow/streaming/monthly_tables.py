@@ -22,7 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from erpflow.operators.movement import MOVEMENT_COLUMNS, delivered_lines, monthly_movement_from_lines
+from erpflow.operators.movement import (
+    MOVEMENT_COLUMNS,
+    delivered_moves,
+    done_lines_of_moves,
+    monthly_movement_from_lines,
+)
 from erpflow.operators.stock_value import monthly_stock_value
 from erpflow.operators.typed_tables import valuation_layers
 from erpflow.sources.sinks import shared_folder
@@ -101,8 +106,15 @@ def start_merging(
 def monthly_movement_stream(
     lines: DataFrame, stock_move: DataFrame, stock_picking: DataFrame, stock_picking_type: DataFrame
 ) -> DataFrame:
-    """Streaming monthly movement: streamed lines joined to static moves and pickings."""
-    return monthly_movement_from_lines(delivered_lines(lines, stock_move, stock_picking, stock_picking_type))
+    """Streaming monthly movement: streamed lines joined to static moves and pickings.
+
+    The static side (moves of done outgoing pickings) is computed once and stored in
+    the checkpoint folder, so a micro-batch joins its new lines to that stored table
+    instead of re-joining moves, pickings and transfer types every time.
+    """
+    shared_folder(lines.sparkSession)
+    moves = delivered_moves(stock_move, stock_picking, stock_picking_type).checkpoint(eager=True)
+    return monthly_movement_from_lines(done_lines_of_moves(lines, moves))
 
 
 def monthly_stock_value_stream(layers: DataFrame) -> DataFrame:
