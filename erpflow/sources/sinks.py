@@ -66,13 +66,16 @@ def write_sorted(df: DataFrame, root: str, name: str, order_by: list[str]) -> st
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    Read from `spark.checkpoint.dir`; when the session has none (a local test
-    session), a fresh temporary folder is created and set as the checkpoint folder.
+    Read from `spark.checkpoint.dir`. Only a local session without one (such as a
+    test session) gets a fresh temporary folder; on a cluster a machine-local folder
+    would not be visible to the executors, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="erpflow-")
