@@ -78,8 +78,8 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         import tempfile
 
-        configured = tempfile.mkdtemp(prefix="erpflow-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="erpflow-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
