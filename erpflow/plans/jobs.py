@@ -400,9 +400,10 @@ def dq_plan_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_unique_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """(product, month) keys repeated in the three monthly tables."""
     root = warehouse(spark, source_dir, "dq_unique_key")
-    movement = monthly_movement_job(spark, source_dir)
     tables = typed_tables_lazy(spark, source_dir)
-    tables[layers.SCORED_TABLE] = layers.score_slow_moving(spark, movement, root)
+    # One stored copy of the movement serves both its own check and the scoring.
+    tables["monthly_movement"] = dm.materialize(tables["monthly_movement"])
+    tables[layers.SCORED_TABLE] = layers.score_slow_moving(spark, tables["monthly_movement"], root)
     return qa.unique_key(tables)
 
 
