@@ -213,11 +213,25 @@ def inventory_value(
     )
 
 
-def period_bounds(as_of: dt.datetime | str, days: int) -> tuple[Column, Column, Column]:
-    end = F.lit(str(as_of)).cast("timestamp_ntz")
-    middle = F.timestamp_add("DAY", F.lit(-days), end)
-    start = F.timestamp_add("DAY", F.lit(-2 * days), end)
-    return start, middle, end
+def in_period(
+    date: str,
+    as_of: dt.datetime | str,
+    days: int,
+    offset: int = 0,
+    filters: dict[str, Sequence] | None = None,
+) -> Column:
+    """Rows whose `date` lies in the trailing period of `days` days ending at `as_of`,
+    moved back by `offset` whole periods, half-open: [end - days, end).
+
+    `filters` adds dimension filters as {column: allowed values}. `as_of` is always
+    given explicitly, never taken from the clock, so a report is reproducible.
+    """
+    end = F.timestamp_add("DAY", F.lit(-offset * days), F.lit(str(as_of)).cast("timestamp_ntz"))
+    start = F.timestamp_add("DAY", F.lit(-days), end)
+    condition = (F.col(date) >= start) & (F.col(date) < end)
+    for column, values in (filters or {}).items():
+        condition = condition & F.col(column).isin(list(values))
+    return condition
 
 
 def _change(current: Column, previous: Column) -> Column:
@@ -242,9 +256,9 @@ def measures_table(values: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def sales_scorecard(sale_order: DataFrame, as_of: dt.datetime | str = "2026-12-01 00:00:00", days: int = 30) -> DataFrame:
     """Quotations, orders, revenue and average order in the trailing period and the one before."""
-    start, middle, end = period_bounds(as_of, days)
-    rows = sale_order.where((F.col("date_order") >= start) & (F.col("date_order") < end)).select(
-        (F.col("date_order") >= middle).alias("current"),
+    both = in_period("date_order", as_of, days) | in_period("date_order", as_of, days, offset=1)
+    rows = sale_order.where(both).select(
+        in_period("date_order", as_of, days).alias("current"),
         F.col("state").isin("draft", "sent").alias("quotation"),
         F.col("state").isin("sale", "done").alias("order"),
         "amount_total",
@@ -275,10 +289,13 @@ def purchase_scorecard(
 ) -> DataFrame:
     """Confirmed purchase orders, amount, average order and rounded-up lead time,
     in the trailing period and the one before."""
-    start, middle, end = period_bounds(as_of, days)
-    orders = purchase_order.where(
-        (F.col("date_order") >= start) & (F.col("date_order") < end) & F.col("state").isin("purchase", "done")
-    ).select(F.col("id").alias("order_id"), (F.col("date_order") >= middle).alias("current"), "amount_total")
+    confirmed = {"state": ("purchase", "done")}
+    both = in_period("date_order", as_of, days, filters=confirmed) | in_period(
+        "date_order", as_of, days, offset=1, filters=confirmed
+    )
+    orders = purchase_order.where(both).select(
+        F.col("id").alias("order_id"), in_period("date_order", as_of, days).alias("current"), "amount_total"
+    )
     received = purchase_receipts.where(F.col("last_received_at").isNotNull()).select(
         "order_id", fractional_days(F.col("ordered_at"), F.col("last_received_at")).alias("lead")
     )

@@ -49,3 +49,21 @@ def test_late_receipts_null_flag_and_deadline(spark):
     ).selectExpr("*", "'n' AS name", "'o' AS origin", "1L AS partner_id")
     got = [(r["rank"], r["picking_id"]) for r in reports.late_receipts(pickings, types).collect()]
     assert got == [(1, 12), (2, 11)]
+
+
+def test_in_period_is_half_open_with_offset_and_filters(spark):
+    as_of = "2026-12-01 00:00:00"
+    rows = spark.createDataFrame(
+        [
+            (1, dt.datetime(2026, 11, 1), "sale"),  # first instant of the current 30 days
+            (2, dt.datetime(2026, 12, 1), "sale"),  # as_of itself is outside
+            (3, dt.datetime(2026, 10, 31, 23, 59, 59), "sale"),  # last instant of the period before
+            (4, dt.datetime(2026, 10, 2), "draft"),  # first instant of the period before, other state
+        ],
+        "id bigint, date_order timestamp_ntz, state string",
+    )
+    current = {r["id"] for r in rows.where(reports.in_period("date_order", as_of, 30)).collect()}
+    previous = {r["id"] for r in rows.where(reports.in_period("date_order", as_of, 30, offset=1)).collect()}
+    confirmed = {r["id"] for r in rows.where(
+        reports.in_period("date_order", as_of, 30, offset=1, filters={"state": ("sale",)})).collect()}
+    assert (current, previous, confirmed) == ({1}, {3, 4}, {3})
