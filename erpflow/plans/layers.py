@@ -86,7 +86,7 @@ class _RawTables(Mapping[str, DataFrame]):
         return len(SOURCE_TABLES)
 
 
-def build_typed_tables(spark: SparkSession, raw_root: str, typed_root: str, parallelism: int = 4) -> DataFrame:
+def build_typed_tables(spark: SparkSession, raw_root: str, typed_root: str, parallelism: int = 8) -> DataFrame:
     """Build and write the fourteen typed tables from the raw layer; report row counts.
 
     The thirteen tables that read only the raw layer are written concurrently;

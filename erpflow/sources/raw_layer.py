@@ -43,7 +43,7 @@ def load_raw_layer(
     spark: SparkSession,
     readers: Mapping[str, Callable[[], DataFrame]],
     raw_root: str,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Load every source into the raw layer and return one report row per source."""
     ensure_layer(spark, raw_root)
