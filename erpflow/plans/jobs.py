@@ -9,6 +9,7 @@ to Catalyst and adaptive execution.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import MutableMapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -358,12 +359,42 @@ def report_purchase_scorecard_job(spark: SparkSession, source_dir: str) -> DataF
 
 # ---- data tests -----------------------------------------------------------------------
 
-def typed_tables_lazy(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The typed tables built lazily from the typed sources, for checks that need no writes."""
-    sources = SourceFolder(spark, source_dir)
-    built = {name: build() for name, build in layers.typed_builders(sources).items()}
-    built["monthly_stock_value"] = sv.monthly_stock_value(built["valuation_layers"])
-    return built
+class TypedTables(MutableMapping):
+    """The typed tables over the typed sources, each planned on first access.
+
+    Checks that need only some tables never plan the others; a table set explicitly
+    (such as a stored copy) replaces the planned one.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._builders = layers.typed_builders(SourceFolder(spark, source_dir))
+        self._builders["monthly_stock_value"] = lambda: sv.monthly_stock_value(self["valuation_layers"])
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            if name not in self._builders:
+                raise KeyError(name)
+            self._tables[name] = self._builders[name]()
+        return self._tables[name]
+
+    def __setitem__(self, name: str, table: DataFrame) -> None:
+        self._tables[name] = table
+
+    def __delitem__(self, name: str) -> None:
+        self._tables.pop(name, None)
+        self._builders.pop(name, None)
+
+    def __iter__(self):
+        return iter(dict.fromkeys([*self._builders, *self._tables]))
+
+    def __len__(self) -> int:
+        return len(dict.fromkeys([*self._builders, *self._tables]))
+
+
+def typed_tables_lazy(spark: SparkSession, source_dir: str) -> TypedTables:
+    """The typed tables planned from the typed sources, for checks that need no writes."""
+    return TypedTables(spark, source_dir)
 
 
 def dq_not_null_job(spark: SparkSession, source_dir: str) -> DataFrame:
