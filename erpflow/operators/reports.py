@@ -68,6 +68,36 @@ def top_documents(
     return ranked(rows, [F.desc("__amount"), F.asc("__key")], n, [out for out, _ in columns])
 
 
+def top_products_delivered(lines: DataFrame, n: int = 10) -> DataFrame:
+    """Products by delivered quantity: line count, quantity (0 when all null) and the
+    number of distinct transfers their lines belong to."""
+    per_product = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
+        F.count_distinct("picking_id").alias("pickings"),
+    )
+    return ranked(per_product, [F.desc("quantity"), F.asc("product_id")], n, ["product_id", "lines", "quantity", "pickings"])
+
+
+def top_products_received(stock_move: DataFrame, stock_picking_type: DataFrame, n: int = 10) -> DataFrame:
+    """Products by quantity received: done moves of transfer types coded 'incoming'
+    (moves without a type are left out), with move and receipt counts."""
+    incoming = stock_picking_type.where(F.col("code") == F.lit("incoming")).select(
+        F.col("id").alias("picking_type_id")
+    )
+    received = stock_move.where(F.col("state") == F.lit("done")).join(
+        broadcast_if_small(incoming), "picking_type_id", "left_semi"
+    )
+    per_product = received.groupBy("product_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.count(F.lit(1)).alias("moves"),
+        F.count_distinct("picking_id").alias("receipts"),
+    )
+    return ranked(
+        per_product, [F.desc_nulls_last("quantity"), F.asc("product_id")], n, ["product_id", "quantity", "moves", "receipts"]
+    )
+
+
 def monthly_trend(
     sales: DataFrame,
     purchases: DataFrame,

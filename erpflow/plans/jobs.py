@@ -14,7 +14,6 @@ from collections.abc import MutableMapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.functions.joins import broadcast_if_small
 from erpflow.operators import approx as ax
 from erpflow.operators import demand as dm
 from erpflow.operators import kpis as kp
@@ -265,36 +264,12 @@ def report_top_purchase_orders_job(spark: SparkSession, source_dir: str) -> Data
 
 def report_top_products_delivered_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the largest delivered quantity."""
-    lines = delivered_lines_of(spark, source_dir)
-    per_product = lines.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
-        F.count_distinct("picking_id").alias("pickings"),
-    )
-    return rp.ranked(
-        per_product, [F.desc("quantity"), F.asc("product_id")], 10, ["product_id", "lines", "quantity", "pickings"]
-    )
+    return rp.top_products_delivered(delivered_lines_of(spark, source_dir))
 
 
 def report_top_products_received_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten products with the largest quantity received from vendors."""
-    incoming = _src(spark, source_dir, "stock_picking_type").where(F.col("code") == "incoming").select(
-        F.col("id").alias("picking_type_id")
-    )
-    received = _src(spark, source_dir, "stock_move").where(F.col("state") == "done").join(
-        broadcast_if_small(incoming), "picking_type_id", "left_semi"
-    )
-    per_product = received.groupBy("product_id").agg(
-        F.sum("quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("moves"),
-        F.count_distinct("picking_id").alias("receipts"),
-    )
-    return rp.ranked(
-        per_product,
-        [F.desc_nulls_last("quantity"), F.asc("product_id")],
-        10,
-        ["product_id", "quantity", "moves", "receipts"],
-    )
+    return rp.top_products_received(_src(spark, source_dir, "stock_move"), _src(spark, source_dir, "stock_picking_type"))
 
 
 def report_monthly_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
