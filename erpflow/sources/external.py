@@ -47,7 +47,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a comma-separated file with a header, every column as text.
 
     No type inference: values such as 'NA', ' 1620000 ' or '2024-02-30' are kept
-    verbatim for the typed-table parsers to judge; an empty field stays ''.
+    verbatim for the typed-table parsers to decide on; an empty field stays ''.
     """
     df = (
         spark.read.option("header", True)
