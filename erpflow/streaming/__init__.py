@@ -1,0 +1 @@
+"""File-stream versions of the monthly tables."""
