@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erpflow.llm.storage import stored
+from erpflow.llm.storage import bounded_sample, stored
 
 BUCKETS = 1 << 16
 SLICE_BYTES = 1 << 20
@@ -45,7 +45,7 @@ def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 
 
 def fit_text_model(labelled: DataFrame, sample_rows: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Log-likelihoods of character triples per language, from at most `sample_rows` labelled texts.
+    """Log-likelihoods of character triples per language, from some `sample_rows` labelled texts.
 
     `labelled` has text and lang; rows without either are skipped. A last row of the result
     holds the even distribution, which texts in none of the languages fit better.
@@ -67,15 +67,14 @@ def fit_text_model(labelled: DataFrame, sample_rows: int = 20_000) -> tuple[list
             )
 
     rows = labelled.select(F.lower("lang").alias("lang"), "text").where("lang is not null and text is not null and lang != ''")
-    counts = rows.limit(sample_rows).mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n"))
+    counts = bounded_sample(rows, sample_rows).mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n"))
     found = counts.collect()  # at most BUCKETS numbers per language
     langs = sorted({r[0] for r in found})
     table = np.full((len(langs) + 1, BUCKETS), 0.1)
     for lang, bucket, n in found:
         table[langs.index(lang), bucket] += n
-    seen = max(1, int((table[:-1].sum(axis=0) > 0.1 * len(langs) + 0.5).sum()))
     table = np.log(table / table.sum(axis=1, keepdims=True))
-    table[-1] = -np.log(4 * seen)
+    table[-1] = -np.log(BUCKETS)
     return langs, table.astype(np.float32)
 
 

@@ -16,3 +16,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = run_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """About `rows` rows drawn evenly from all of `df`, or all if it has no more."""
+    total = df.count()
+    return df if total <= rows else df.sample(rows / total, seed=11)
