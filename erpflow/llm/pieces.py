@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 BLANK = "▁".encode()
-SLICE_BYTES = 4 << 20
-ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+SLICE_BYTES = 1 << 19
+ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>, decoded string"
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -130,9 +129,9 @@ def slices(batch: pa.RecordBatch, texts: list[str | None]) -> Iterator[tuple[pa.
 
 
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
-    """Each document's piece ids and their spans in its UTF-8 text: (doc_id, ids, starts, ends).
+    """Each document's piece ids, their spans in its UTF-8 text, and the text decoded from them.
 
-    The ids equal the SentencePiece library's, without begin and end marks. Null and empty
+    Returns (doc_id, ids, starts, ends, decoded). The ids equal the SentencePiece library's, without begin and end marks. Null and empty
     texts have no pieces. Rows keep their order and repeats.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -144,18 +143,9 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
                 columns = list(zip(*encoder.encode(texts)))
                 offsets = np.r_[0, np.cumsum([len(ids) for ids in columns[0]])].astype(np.int32)
                 lists = [pa.ListArray.from_arrays(offsets, np.concatenate(c).astype(np.int32)) for c in columns]
-                yield pa.RecordBatch.from_arrays([part.column(0), *lists], names=["doc_id", "ids", "starts", "ends"])
+                decoded = pa.array([encoder.library.decode(ids.tolist()) if len(ids) else "" for ids in columns[0]], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *lists, decoded], names=["doc_id", "ids", "starts", "ends", "decoded"]
+                )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ENCODED)
-
-
-def decoder(spark, model: bytes):
-    """A column function that turns arrays of piece ids back into text."""
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
-        library = _encoder(shared.value).library
-        return pd.Series([library.decode(i.tolist()) if i is not None and len(i) else "" for i in ids], dtype=object)
-
-    return decoded

@@ -114,9 +114,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
-    model = pieces.read_model()
-    encoded = pieces.encode(table(spark, folder, "documents"), model)
-    return encoded.withColumn("decoded", pieces.decoder(spark, model)("ids")).select(
+    return pieces.encode(table(spark, folder, "documents"), pieces.read_model()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),

@@ -58,6 +58,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def stretch_digests(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Digests of the stretches [start, end) of at most 2 * PIECE numbers."""
+    powers, inverse = _tabled()
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * powers[: len(values)], out=sums[1:])
+    return _mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
 class Slice:
     """Pieces of texts laid end to end, with digests of any stretch from running sums."""
 

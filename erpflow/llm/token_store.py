@@ -14,6 +14,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from erpflow.llm.pieces import slices
+from erpflow.llm.repeated_text import PIECE, stretch_digests
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-KNOWN_PIECES = 500_000
+KNOWN_WORDS = 500_000
 END_ID = 0
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CHUNKS = "shard int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, data binary"
 
 
@@ -40,33 +41,82 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def _character_kinds() -> np.ndarray:
+    """For every code point 0 for white space, 1 for letters, 2 for numbers and 3 for the rest."""
+    points = "".join(map(chr, range(0xD800))) + " " * 0x800 + "".join(map(chr, range(0xE000, 0x110000)))
+    kinds = np.full(0x110000, 3, np.uint8)
+    for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
+        for run in regex.finditer(pattern, points):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, asking it once for each distinct word.
 
     Merges never cross the words that the tokenizer splits a text into, so a text's ids are
-    those of its words in a row. Texts with a special token go to the tokenizer whole.
+    those of its words in a row. Words are runs of letters, of numbers or of other signs, each
+    with one blank before it; they are found for many texts at once. Texts with an apostrophe,
+    which may start a contraction, or with a special token go to the tokenizer whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = ["'", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.known: dict[str, list[int]] = {}
+        self.kinds = _character_kinds()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.special):
-            return np.array(self._ids(text), "<u4")
-        if len(self.known) > KNOWN_PIECES:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. Texts of less than PIECE characters may have 2 * PIECE in all."""
+        plain = [len(t) < PIECE and not any(s in t for s in self.special) for t in texts]
+        results = iter(self._encode_plain([t for t, easy in zip(texts, plain) if easy]))
+        return [next(results) if easy else np.array(self._ids(t), "<u4") for t, easy in zip(texts, plain)]
+
+    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        joined = "".join(texts)
+        if not joined:
+            return [np.zeros(0, "<u4")] * len(texts)
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        ends = np.cumsum([len(t) for t in texts])
+        starts = self._word_starts(points, np.r_[0, ends[:-1]])
+        digests = stretch_digests(points, starts, np.r_[starts[1:], len(points)])
+        _, first, word = np.unique(digests, return_index=True, return_inverse=True)
+        if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        known, ids = self.known, []
-        for word in WORDS.findall(text):
-            found = known.get(word)
-            if found is None:
-                found = known[word] = self._ids(word)
-            ids += found
-        return np.array(ids, "<u4")
+        words = [joined[a:b] for a, b in zip(starts[first].tolist(), np.r_[starts[1:], len(points)][first].tolist())]
+        self._learn([w for w in words if w not in self.known])
+        found = [self.known[w] for w in words]
+        sizes = np.array([len(ids) for ids in found])
+        flat = np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())
+        lengths = sizes[word]
+        after = np.cumsum(lengths)
+        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[word] - (after - lengths), lengths) + np.arange(after[-1])]
+        cuts = np.r_[0, after][np.searchsorted(starts, ends)]
+        return np.split(ids, cuts[:-1])
+
+    def _learn(self, words: list[str]) -> None:
+        """Ask for new words, those of a blank and letters in one text, as it splits into them again."""
+        together = [w for w in words if w[0] == " " and w[1:2].isalpha()]
+        if together:
+            encoding = self.tokenizer.encode("".join(together), add_special_tokens=False)
+            ids, word = encoding.ids, np.array(encoding.word_ids)
+            cuts = [0, *(np.flatnonzero(word[1:] != word[:-1]) + 1).tolist(), len(ids)]
+            self.known.update((w, ids[a:b]) for w, a, b in zip(together, cuts, cuts[1:], strict=True))
+        self.known.update((w, self._ids(w)) for w in words if w not in self.known)
+
+    def _word_starts(self, points: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        kinds = self.kinds[points]
+        start = np.r_[True, kinds[1:] != kinds[:-1]]
+        inner = np.ones(len(points) + 1, bool)
+        inner[texts] = False
+        start |= ~inner[:-1]
+        word = np.flatnonzero(start[1:] & inner[1:-1] & (kinds[1:] > 0) & (kinds[:-1] == 0)) + 1
+        start[word - 1] = True
+        start[word[points[word - 1] == 0x20]] = False
+        return np.flatnonzero(start)
 
 
 @lru_cache(maxsize=2)
@@ -125,8 +175,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, bits: bool = False)
 
         for batch in batches:
             for part, texts in slices(batch, batch.column(1).to_pylist()):
-                for doc_id, text in zip(part.column(0).to_pylist(), texts):
-                    ids = np.append(encoder.encode(text), np.array([END_ID], "<u4"))
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
+                    ids = np.append(ids, np.array([END_ID], "<u4"))
                     docs_held.append(doc_id)
                     ids_held.append(ids)
                     held += len(ids)

@@ -4,7 +4,7 @@ from tokenizers import Tokenizer
 
 from erpflow.llm import pieces, token_store
 
-TEXTS = ["Hello  world's\n\n  end ", "", None, "<|endoftext|> x", "é ß 漢字 𝄞 123,456 ''s", "a" * 5000, "\tcode()  {\n    return;\n}"]
+TEXTS = ["Hello  world's\n\n  end ", "", None, "<|endoftext|> x", "é ß 漢字 𝄞 123,456 ''s", "a" * 5000, "\tcode()  {\n    return;\n}", "x \n", "  y", " \u3000z\u00a0 1", "  ", "a\n b"]
 
 
 def test_planes_give_back_the_ids():
@@ -30,10 +30,10 @@ def test_pieces_equal_the_library_and_point_to_their_source(spark):
     model = pieces.read_model()
     library = SentencePieceProcessor(model_proto=model)
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
-    rows = pieces.encode(docs, model).withColumn("back", pieces.decoder(spark, model)("ids")).collect()
+    rows = pieces.encode(docs, model).collect()
     for row in rows:
         text = TEXTS[row.doc_id] or ""
-        assert row.ids == library.encode(text) and row.back == library.decode(row.ids)
+        assert row.ids == library.encode(text) and row.decoded == library.decode(row.ids)
         parts = [text.encode()[a:b] for a, b in zip(row.starts, row.ends)]
         assert b"".join(parts) == text.encode()
 
