@@ -104,7 +104,7 @@ class WordEncoder:
             encoding = self.tokenizer.encode("".join(together), add_special_tokens=False)
             ids, word = encoding.ids, np.array(encoding.word_ids)
             cuts = [0, *(np.flatnonzero(word[1:] != word[:-1]) + 1).tolist(), len(ids)]
-            self.known.update((w, ids[a:b]) for w, a, b in zip(together, cuts, cuts[1:], strict=True))
+            self.known.update((w, ids[a:b]) for w, a, b in zip(together, cuts[:-1], cuts[1:], strict=True))
         self.known.update((w, self._ids(w)) for w in words if w not in self.known)
 
     def _word_starts(self, points: np.ndarray, texts: np.ndarray) -> np.ndarray:
