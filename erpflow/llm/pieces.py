@@ -118,12 +118,12 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def slices(batch: pa.RecordBatch, texts: list[str | None]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Parts of a batch with some SLICE_BYTES of text each, so that results stay small in memory."""
+def slices(batch: pa.RecordBatch, texts: list[str | None], size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Parts of a batch with some `size` characters of text each, so that results stay small in memory."""
     start = held = 0
     for i, text in enumerate(texts):
         held += len(text or "")
-        if held >= SLICE_BYTES or i == len(texts) - 1:
+        if held >= size or i == len(texts) - 1:
             yield batch.slice(start, i + 1 - start), [t or "" for t in texts[start : i + 1]]
             start, held = i + 1, 0
 

@@ -87,8 +87,10 @@ class WordEncoder:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         words = [joined[a:b] for a, b in zip(starts[first].tolist(), np.r_[starts[1:], len(points)][first].tolist())]
-        self._learn([w for w in words if w not in self.known])
-        found = [self.known[w] for w in words]
+        found = list(map(self.known.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._learn([words[i] for i in new]), strict=True):
+            found[i] = ids
         sizes = np.array([len(ids) for ids in found])
         flat = np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())
         lengths = sizes[word]
@@ -97,15 +99,24 @@ class WordEncoder:
         cuts = np.r_[0, after][np.searchsorted(starts, ends)]
         return np.split(ids, cuts[:-1])
 
-    def _learn(self, words: list[str]) -> None:
-        """Ask for new words, those of a blank and letters in one text, as it splits into them again."""
-        together = [w for w in words if w[0] == " " and w[1:2].isalpha()]
-        if together:
-            encoding = self.tokenizer.encode("".join(together), add_special_tokens=False)
-            ids, word = encoding.ids, np.array(encoding.word_ids)
-            cuts = [0, *(np.flatnonzero(word[1:] != word[:-1]) + 1).tolist(), len(ids)]
-            self.known.update((w, ids[a:b]) for w, a, b in zip(together, cuts[:-1], cuts[1:], strict=True))
-        self.known.update((w, self._ids(w)) for w in words if w not in self.known)
+    def _learn(self, words: list[str]) -> list[list[int]]:
+        """Ask for new words, many in one text where that splits into the same words again."""
+        blank = [w for w in words if w[0] == " " and len(w) > 1 and not w[1].isspace()]
+        bare = [w for w in words if not w[0].isspace()]
+        if blank:
+            self.known.update(zip(blank, self._ids_by_word("".join(blank)), strict=True))
+        if bare:  # a line feed between two words is a word of its own
+            self.known.update(zip(bare, self._ids_by_word("\n".join(bare))[::2], strict=True))
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self._ids(word)
+        return [self.known[w] for w in words]
+
+    def _ids_by_word(self, text: str) -> list[list[int]]:
+        encoding = self.tokenizer.encode(text, add_special_tokens=False)
+        ids, word = encoding.ids, np.array(encoding.word_ids)
+        cuts = [0, *(np.flatnonzero(word[1:] != word[:-1]) + 1).tolist(), len(ids)]
+        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
     def _word_starts(self, points: np.ndarray, texts: np.ndarray) -> np.ndarray:
         kinds = self.kinds[points]
@@ -174,7 +185,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, bits: bool = False)
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], names=names)
 
         for batch in batches:
-            for part, texts in slices(batch, batch.column(1).to_pylist()):
+            for part, texts in slices(batch, batch.column(1).to_pylist(), PIECE):
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
                     ids = np.append(ids, np.array([END_ID], "<u4"))
                     docs_held.append(doc_id)
