@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Whole number, optionally followed by a zero fraction ("12", "-3", "12.0").
-INTEGER_PATTERN = r"^([+-]?\d+)(\.0*)?$"
+INTEGER_PATTERN = r"^([+-]?\d+)(\.0*)?\z"
 # Decimal or scientific number with optional sign; rejects "nan", "inf", "1d", "1,000".
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Text starting with an ISO calendar date.
 ISO_DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
@@ -54,7 +54,8 @@ def long_sql(df: DataFrame, name: str) -> str:
 def double_sql(df: DataFrame, name: str) -> str:
     c = quoted(name)
     if is_text(df, name):
-        return f"CASE WHEN trim({c}) RLIKE r'{NUMBER_PATTERN}' THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+        value = f"TRY_CAST(trim({c}) AS DOUBLE)"
+        return f"CASE WHEN trim({c}) RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('Infinity') THEN {value} END"
     return f"CAST({c} AS DOUBLE)"
 
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -129,13 +130,18 @@ def _initial_centers(data: DataFrame, cols: list[str], k: int, seed: int) -> lis
     return centers
 
 
-def _lloyd_step(data: DataFrame, cols: list[str], centers: list[list[float]]):
-    """Assign rows to their nearest center, return (non-empty means, sizes) by index."""
-    assigned = data.select(nearest_center([F.col(c) for c in cols], centers).alias("cluster"), *cols)
-    rows = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()
+def _lloyd_step(data: DataFrame, cols: list[str], centers: list[list[float]], previous: list[list[float]] | None):
+    """Assign rows to their nearest center; returns the non-empty means by index and how
+    many rows the previous centers had assigned otherwise (None without previous ones)."""
+    refs = [F.col(c) for c in cols]
+    now = nearest_center(refs, centers)
+    before = nearest_center(refs, previous) if previous else F.lit(None).cast("int")
+    rows = (
+        data.select(now.alias("cluster"), (now != before).alias("moved"), *cols)
+        .groupBy("cluster").agg(F.count_if("moved").alias("moved"), *[F.avg(c).alias(c) for c in cols]).collect()
+    )
     means = {r["cluster"]: [float(r[c]) for c in cols] for r in rows}
-    sizes = {r["cluster"]: int(r["n"]) for r in rows}
-    return means, sizes
+    return means, sum(r["moved"] for r in rows) if previous else None
 
 
 def _farthest_point(data: DataFrame, cols: list[str], centers: list[list[float]]) -> list[float]:
@@ -148,39 +154,35 @@ def _farthest_point(data: DataFrame, cols: list[str], centers: list[list[float]]
     return [float(v) for v in row["p"]]
 
 
-def _close(a: list[list[float]], b: list[list[float]], tol: float = 1e-12) -> bool:
-    if len(a) != len(b):
-        return False
-    return all(abs(x - y) <= tol * max(1.0, abs(x), abs(y)) for ca, cb in zip(a, b) for x, y in zip(ca, cb))
-
-
 def fit_kmeans(
-    data: DataFrame, cols: list[str], k: int = 3, seed: int = 42, max_iter: int = 300
+    data: DataFrame, cols: list[str], k: int = 3, seed: int = 42, max_steps: int | None = None
 ) -> list[list[float]] | None:
     """Centroids of a k-means fixed point over `cols`, or None for fewer than k rows.
 
     The number of centroids is min(k, number of distinct vectors). `data` should be
-    persisted or checkpointed by the caller: every step is one pass over it.
+    persisted or checkpointed by the caller: every step is one pass over it. Steps go on
+    until no row changes its cluster; reaching `max_steps` before that is an error.
     """
     if data.limit(k).count() < k:
         return None
     centers = _initial_centers(data, cols, k, seed)
     distinct_needed: int | None = None
-    for _ in range(max_iter):
-        means, sizes = _lloyd_step(data, cols, centers)
-        new_centers = [means[i] for i in sorted(means)]
-        if len(new_centers) < k:
+    previous: list[list[float]] | None = None
+    for step in count(1):
+        means, moved = _lloyd_step(data, cols, centers, previous)
+        if moved == 0:
+            break
+        if max_steps is not None and step >= max_steps:
+            raise RuntimeError(f"k-means had not settled after {max_steps} steps")
+        previous, centers = centers, [means[i] for i in sorted(means)]
+        if len(centers) < k:
             if distinct_needed is None:
                 distinct_needed = data.select(*cols).distinct().limit(k).count()
-            if len(new_centers) < distinct_needed:
+            if len(centers) < distinct_needed:
                 # An empty cluster: restart it at the row farthest from its centroid.
-                new_centers = new_centers + [_farthest_point(data, cols, new_centers)]
-                centers = new_centers
-                continue
-        if _close(new_centers, centers):
-            centers = new_centers
-            break
-        centers = new_centers
+                centers = centers + [_farthest_point(data, cols, centers)]
+            if len(centers) != len(previous) or len(means) < len(centers):
+                previous = None
     # Stable labels: order centroids lexicographically.
     return sorted(centers)
 

@@ -26,8 +26,8 @@ from erpflow.operators import stock_value as sv
 from erpflow.operators import typed_tables as tt
 from erpflow.plans import layers
 from erpflow.sources.raw_layer import load_raw_layer
-from erpflow.sources.sinks import run_folder, shared_folder
-from erpflow.sources.tables import SourceFolder, read_source, stream_path
+from erpflow.sources.sinks import tables_folder
+from erpflow.sources.tables import SourceFolder, read_source, stream_path, table_path
 from erpflow.streaming import monthly_tables as st
 
 
@@ -461,11 +461,11 @@ def demand_segment_scoring_job(spark: SparkSession, source_dir: str, split: str
 # ---- the layer chain ------------------------------------------------------------------
 
 def warehouse(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Stable folder for one job's tables over the given sources, under the cluster's
-    shared folder: a rerun of the job replaces the tables of its previous run, and
+    """Stable folder for one job's tables over the given sources, under the folder for
+    finished tables: a rerun of the job replaces the tables of its previous run, and
     different jobs never write the same tables."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/erpflow/warehouse-{key}/{job}"
+    return f"{tables_folder(spark)}/erpflow/warehouse-{key}/{job}"
 
 
 def load_raw_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -505,7 +505,9 @@ def full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def streaming_monthly_movement_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly movement kept current from the movement-line files as a stream."""
-    run = run_folder(spark, "movement-stream")
+    static = [table_path(source_dir, name) for name in ("stock_move", "stock_picking", "stock_picking_type")]
+    root = warehouse(spark, source_dir, "streaming_monthly_movement")
+    run = st.resumed_folder(spark, root, table_path(source_dir, "stock_move_line"), static)
     lines_path = stream_path(spark, source_dir, "stock_move_line")
     schema = _src(spark, source_dir, "stock_move_line").schema
     return st.run_movement_stream(
@@ -522,7 +524,8 @@ def streaming_monthly_movement_job(spark: SparkSession, source_dir: str) -> Data
 
 def streaming_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly stock value kept current from the valuation-layer files as a stream."""
-    run = run_folder(spark, "stock-value-stream")
+    root = warehouse(spark, source_dir, "streaming_stock_value")
+    run = st.resumed_folder(spark, root, table_path(source_dir, "stock_valuation_layer"), [])
     layers_path = stream_path(spark, source_dir, "stock_valuation_layer")
     schema = _src(spark, source_dir, "stock_valuation_layer").schema
     return st.run_stock_value_stream(

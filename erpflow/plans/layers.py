@@ -7,6 +7,7 @@ as one uninterrupted run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,9 +22,11 @@ from erpflow.operators import slow_moving as sm
 from erpflow.operators import stock_value as sv
 from erpflow.operators import typed_tables as tt
 from erpflow.sources.raw_layer import load_raw_layer
-from erpflow.sources.sinks import ensure_layer, read_table, replace_table_counted, write_sorted
+from erpflow.sources.sinks import ensure_layer, read_table, replace_table, replace_table_counted, write_sorted
 from erpflow.sources.tables import SOURCE_TABLES
 
+log = logging.getLogger(__name__)
+
 TYPED_TABLES = (
     "sales_orders",
     "purchase_orders",
@@ -41,6 +44,7 @@ TYPED_TABLES = (
     "monthly_stock_value",
 )
 SCORED_TABLE = "slow_moving"
+COUNTS_TABLE = "slow_moving_counts"
 SCORED_COLUMNS = [
     "month", "product_id", "cluster_id", "demand_segment", "is_slow_moving", "reason",
     "txn_count", "total_qty", "avg_qty", "max_qty", "gap_days",
@@ -108,12 +112,13 @@ def score_slow_moving(
 ) -> DataFrame:
     """Flag slow movers, segment demand with k-means and write the scored table.
 
-    The table is stored in (month, product_id) order and replaced in full. Empty input
+    The table is stored in (month, product_id) order and replaced in full; its row counts
+    per flag value and per segment are logged and written beside it. Empty input
     raises ValueError before the table is touched. Returns the written table.
     """
+    movement = dm.materialize(movement)
     if movement.isEmpty():
         raise ValueError("monthly movement is empty; the scored table was left unchanged")
-    movement = dm.materialize(movement)
     model = dm.fit_demand_model(movement, k=k, seed=seed, materialized=True)
     flag, reason = sm.slow_moving_columns(F.col("gap_days"), F.col("total_qty"))
     scored = model.score(movement).select(
@@ -131,7 +136,11 @@ def score_slow_moving(
     )
     ensure_layer(spark, out_root)
     write_sorted(scored, out_root, SCORED_TABLE, ["month", "product_id"])
-    return read_table(spark, out_root, SCORED_TABLE)
+    table = read_table(spark, out_root, SCORED_TABLE)
+    replace_table(dm.slow_moving_summary(table), out_root, COUNTS_TABLE)
+    for row in read_table(spark, out_root, COUNTS_TABLE).collect():  # one row per flag value and segment
+        log.info("scored product-months: %s", row.asDict())
+    return table
 
 
 def typed_tables_of(spark: SparkSession, typed_root: str) -> dict[str, DataFrame]:
@@ -162,6 +171,7 @@ def full_refresh(
         ok = loaded == len(readers)
         stages.append(("load_raw_layer", "ok" if ok else "failed", loaded if ok else None))
     except Exception:
+        log.exception("load_raw_layer failed")
         ok = False
         stages.append(("load_raw_layer", "failed", None))
 
@@ -170,6 +180,7 @@ def full_refresh(
             built = build_typed_tables(spark, raw_root, typed_root).count()
             stages.append(("build_typed_tables", "ok", built))
         except Exception:
+            log.exception("build_typed_tables failed")
             ok = False
             stages.append(("build_typed_tables", "failed", None))
     else:
@@ -180,6 +191,7 @@ def full_refresh(
             scored = score_slow_moving(spark, read_table(spark, typed_root, "monthly_movement"), typed_root).count()
             stages.append(("score_slow_moving", "ok", scored))
         except Exception:
+            log.exception("score_slow_moving failed")
             ok = False
             stages.append(("score_slow_moving", "failed", None))
     else:
@@ -190,6 +202,7 @@ def full_refresh(
             tests = run_data_tests(spark, typed_root).count()
             stages.append(("run_data_tests", "ok", tests))
         except Exception:
+            log.exception("run_data_tests failed")
             stages.append(("run_data_tests", "failed", None))
     else:
         stages.append(("run_data_tests", "skipped", None))

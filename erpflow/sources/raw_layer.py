@@ -10,6 +10,7 @@ waiting for each other.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,14 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from erpflow.functions.rendering import stringify
 from erpflow.sources.sinks import ensure_layer, replace_table_counted
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "source string, status string, rows bigint, error string"
 
 
 def load_source(reader: Callable[[], DataFrame], raw_root: str, name: str) -> int:
     """Read one source, render it as text and replace its raw table; returns rows written.
 
-    Reading and analysing the source happen before anything is written, so a missing
-    or unreadable source fails here and the previous raw table stays untouched.
+    The new version is written beside the old table first, so a source that turns out
+    unreadable, even half way through, leaves the previous raw table untouched.
     """
     raw = stringify(reader())
     return replace_table_counted(raw, raw_root, name)
@@ -35,8 +38,8 @@ def _attempt(reader: Callable[[], DataFrame], raw_root: str, name: str) -> tuple
     try:
         return (name, "ok", load_source(reader, raw_root, name), None)
     except Exception as exc:  # one failing source must not stop the others
-        first_line = str(exc).splitlines()[0] if str(exc) else ""
-        return (name, "failed", None, f"{type(exc).__name__}: {first_line}"[:1000])
+        log.exception("loading %s failed", name)
+        return (name, "failed", None, f"{type(exc).__name__}: {exc}")
 
 
 def load_raw_layer(

@@ -26,11 +26,49 @@ def layer_table(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> str:
-    """Write `df` as table `name` of the layer, replacing any earlier version in full."""
-    path = layer_table(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table's last write finished; Spark then leaves a _SUCCESS file."""
+    fs, marker = _file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def _staged(root: str, name: str) -> str:
+    return layer_table(f"{root.rstrip('/')}/_next", name)
+
+
+def _publish(spark: SparkSession, root: str, name: str, order_by: list[str] | None = None) -> None:
+    """Copy the finished new version over the table."""
+    table = spark.read.parquet(_staged(root, name))
+    if order_by:
+        table = table.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    table.write.mode("overwrite").parquet(layer_table(root, name))
+
+
+def _restore(spark: SparkSession, root: str, name: str) -> None:
+    """Finish a copy that a stopped run left half done."""
+    if not _complete(spark, layer_table(root, name)) and _complete(spark, _staged(root, name)):
+        _publish(spark, root, name)
+
+
+def replace_table(df: DataFrame, root: str, name: str, order_by: list[str] | None = None) -> str:
+    """Write `df` as table `name` of the layer, replacing any earlier version in full.
+
+    The new version is computed and written beside the table first, so a source or job
+    that fails leaves the old table as it was. If a run stops while the finished version
+    is copied over the table, the next read or write of the table completes the copy.
+    """
+    spark, staged = df.sparkSession, _staged(root, name)
+    _restore(spark, root, name)
+    df.write.mode("overwrite").parquet(staged)
+    _publish(spark, root, name, order_by)
+    fs, path = _file_system(spark, staged)
+    fs.delete(path, True)  # written a few lines above
+    return layer_table(root, name)
 
 
 def replace_table_counted(df: DataFrame, root: str, name: str) -> int:
@@ -44,6 +82,7 @@ def replace_table_counted(df: DataFrame, root: str, name: str) -> int:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    _restore(spark, root, name)
     return spark.read.parquet(layer_table(root, name))
 
 
@@ -53,14 +92,7 @@ def write_sorted(df: DataFrame, root: str, name: str, order_by: list[str]) -> st
     Range partitioning on the sort keys makes the files globally ordered, so Parquet
     min/max statistics let later scans on those keys skip whole files.
     """
-    path = layer_table(root, name)
-    (
-        df.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .write.mode("overwrite")
-        .parquet(path)
-    )
-    return path
+    return replace_table(df, root, name, order_by)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,3 +120,8 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/erpflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def tables_folder(spark: SparkSession) -> str:
+    """The folder for finished tables: `spark.erpflow.tables.dir`, or the shared folder if unset."""
+    return (spark.conf.get("spark.erpflow.tables.dir", None) or shared_folder(spark)).rstrip("/")

@@ -4,11 +4,10 @@ Executed movement lines and valuation layers are read as file streams. The month
 aggregation keeps one state entry per (product, month) and has no watermark, so a
 late or back-dated row still updates the month it belongs to. Each micro-batch emits
 only the (product, month) rows it changed (update mode), with their full current
-values; `foreachBatch` merges them into the result table, which is partitioned by
-month, and rewrites only the months the batch touched. Because the emitted rows are
-totals rather than increments, a batch replayed after a failure merges to the same
-table. Offsets and state live in the checkpoint folder: a stopped job restarts from
-its last committed batch without losing or double-counting a row.
+values, and writes them to a folder named after the batch. A batch that is run again
+after a failure replaces only its own folder, so nothing is lost or counted twice. The
+table is the latest row of each product and month. Offsets and state live in the
+checkpoint folder: a stopped job goes on from its last committed batch.
 
 The state holds one entry per product and month, so it grows with the catalogue and
 the calendar, not with the number of rows streamed.
@@ -16,11 +15,14 @@ the calendar, not with the number of rows streamed.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from erpflow.operators.movement import (
     MOVEMENT_COLUMNS,
@@ -32,6 +34,7 @@ from erpflow.operators.stock_value import monthly_stock_value
 from erpflow.operators.typed_tables import valuation_layers
 from erpflow.sources.sinks import shared_folder
 
+FILES_PER_BATCH = 4
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -52,57 +55,70 @@ def file_stream(
     return reader.parquet(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def merge_by_month(updates: DataFrame, output_path: str, keys: list[str]) -> None:
-    """Merge rows keyed by `keys` into a month-partitioned table, replacing changed rows.
-
-    Only the months present in `updates` are rewritten (dynamic partition overwrite);
-    the merged months are checkpointed first so the table is never overwritten while
-    it is being read.
-    """
-    spark = updates.sparkSession
-    merged = updates
-    if _table_exists(spark, output_path):
-        current = spark.read.parquet(output_path)
-        months = updates.select("month").distinct()
-        untouched = current.join(months, "month", "left_semi").join(updates.select(*keys), keys, "left_anti")
-        merged = untouched.unionByName(updates.select(*current.columns)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(output_path)
-    )
-
-
-def _merging_writer(output_path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+def _write_batches(output_path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The changed rows are used several times by the merge; store them once in the
-        # checkpoint folder rather than re-running the stateful aggregation for each use.
-        changed = batch.checkpoint(eager=True)
-        if not changed.isEmpty():
-            merge_by_month(changed, output_path, keys)
+        batch.repartition(FILES_PER_BATCH).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
     return write
 
 
-def start_merging(
-    result: DataFrame, output_path: str, checkpoint_path: str, keys: list[str], available_now: bool = True
+def start_writing(
+    result: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Start a stream that keeps the changed rows of `result` under `output_path`."""
     writer = (
         result.writeStream.outputMode("update")
-        .foreachBatch(_merging_writer(output_path, keys))
+        .foreachBatch(_write_batches(output_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def current_table(spark: SparkSession, output_path: str, schema: StructType) -> DataFrame:
+    """The latest row of every product and month; without any batch yet, an empty table."""
+    fs, path = _file_system(spark, output_path)
+    if not fs.exists(path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(output_path)
+    latest = rows.groupBy("product_id", "month").agg(F.max_by(F.struct(*schema.names), "batch").alias("row"))
+    return latest.select("row.*")
+
+
+def _versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and time of every file of a table."""
+    fs, root = _file_system(spark, path)
+    found, files = {}, fs.listFiles(root, True)
+    while files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
+
+
+def resumed_folder(spark: SparkSession, root: str, streamed: str, static: list[str]) -> str:
+    """The folder in which the stream over table `streamed` goes on.
+
+    It is the same for every start, so only new files are read. If a table in `static` or
+    a file that was already there at an earlier start has changed, results built on it
+    are no longer right, and the stream starts afresh in a new folder.
+    """
+    fixed = sorted(v for table in static for v in _versions(spark, table).items())
+    digest = hashlib.sha256(repr(fixed).encode()).hexdigest()[:12]
+    now = _versions(spark, streamed)
+    for attempt in count():
+        folder = f"{root}/{digest}-{attempt}"
+        fs, seen = _file_system(spark, f"{folder}/seen/_SUCCESS")
+        before = {r["file"]: r["version"] for r in spark.read.parquet(f"{folder}/seen").collect()} if fs.exists(seen) else {}
+        if all(now.get(file) == version for file, version in before.items()):
+            spark.createDataFrame(sorted(now.items()), "file string, version string").write.mode("overwrite").parquet(f"{folder}/seen")
+            return folder
+
+
 def monthly_movement_stream(
     lines: DataFrame, stock_move: DataFrame, stock_picking: DataFrame, stock_picking_type: DataFrame
 ) -> DataFrame:
@@ -141,14 +157,9 @@ def run_movement_stream(
     _prefer_rocksdb(spark)
     lines = file_stream(spark, lines_path, lines_schema, max_files_per_trigger)
     shared_folder(spark)
-    query = start_merging(
-        monthly_movement_stream(lines, stock_move, stock_picking, stock_picking_type),
-        output_path,
-        checkpoint_path,
-        ["product_id", "month"],
-    )
-    query.awaitTermination()
-    return spark.read.parquet(output_path).select(*MOVEMENT_COLUMNS)
+    result = monthly_movement_stream(lines, stock_move, stock_picking, stock_picking_type).select(*MOVEMENT_COLUMNS)
+    start_writing(result, output_path, checkpoint_path).awaitTermination()
+    return current_table(spark, output_path, result.schema)
 
 
 def run_stock_value_stream(
@@ -163,6 +174,6 @@ def run_stock_value_stream(
     _prefer_rocksdb(spark)
     layers = file_stream(spark, layers_path, layers_schema, max_files_per_trigger)
     shared_folder(spark)
-    query = start_merging(monthly_stock_value_stream(layers), output_path, checkpoint_path, ["product_id", "month"])
-    query.awaitTermination()
-    return spark.read.parquet(output_path).select("month", "product_id", "stock_value")
+    result = monthly_stock_value_stream(layers).select("month", "product_id", "stock_value")
+    start_writing(result, output_path, checkpoint_path).awaitTermination()
+    return current_table(spark, output_path, result.schema)
