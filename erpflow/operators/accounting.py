@@ -7,7 +7,8 @@ Both take accounting rows as DataFrames:
   payment_state, invoice_date, amount_total_signed (negative for refunds) and
   amount_residual_signed (what is still unpaid).
 * ledger: journal lines with account_type ('asset_receivable', 'income',
-  'expense_direct_cost'), date and amount (positive, in the account's natural sign).
+  'expense_direct_cost'), date and amount (positive, in the account's natural sign);
+  `posted_ledger` derives it from the journal's debit-minus-credit balances.
 """
 
 from __future__ import annotations
@@ -39,6 +40,39 @@ def invoice_summary(invoices: DataFrame) -> DataFrame:
     )
 
 
+def posted_ledger(journal_lines: DataFrame) -> DataFrame:
+    """Posted journal lines in their account's natural sign: income is a credit, the rest debits."""
+    amount = F.when(F.col("account_type") == "income", -F.col("balance")).otherwise(F.col("balance"))
+    return journal_lines.where(F.col("parent_state") == "posted").select("account_type", "date", amount.alias("amount"))
+
+
+def category_margin(journal_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly revenue, direct cost and margin per product category from posted lines.
+
+    Lines without a product, or whose product or its category is unknown, form one row
+    per month with a null category. Amounts are summed per product first, so a product with
+    many lines sends few rows to the join.
+    """
+    lines = journal_lines.where(
+        (F.col("parent_state") == "posted") & F.col("account_type").isin("income", "expense_direct_cost")
+    )
+    month = F.trunc(F.to_date("date"), "month")
+    per_product = lines.groupBy(month.alias("month"), "product_id").agg(
+        F.coalesce(F.sum(F.when(F.col("account_type") == "income", -F.col("balance"))), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("account_type") != "income", F.col("balance"))), F.lit(0.0)).alias("direct_cost"),
+    )
+    sums = (
+        per_product.join(products.select("product_id", "category_id"), "product_id", "left")
+        .groupBy("month", "category_id")
+        .agg(F.round(F.sum("revenue"), 2).alias("revenue"), F.round(F.sum("direct_cost"), 2).alias("direct_cost"))
+    )
+    margin = F.col("revenue") - F.col("direct_cost")
+    return sums.select(
+        "month", "category_id", "revenue", "direct_cost", margin.alias("margin"),
+        F.when(F.col("revenue") != 0, margin / F.col("revenue")).alias("margin_rate"),
+    )
+
+
 def days_sales_outstanding(ledger: DataFrame, year: int) -> DataFrame:
     """round(receivables / (income - direct cost) x 365) for one calendar year.
 

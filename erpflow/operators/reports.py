@@ -78,16 +78,45 @@ def top_products_delivered(lines: DataFrame, n: int = 10) -> DataFrame:
     return ranked(per_product, [F.desc("quantity"), F.asc("product_id")], n, ["product_id", "lines", "quantity", "pickings"])
 
 
+def top_categories_delivered(lines: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """Product categories by delivered quantity, with line counts and distinct transfers.
+
+    Lines are first reduced to one row per product and transfer, so that a product with
+    many lines does not meet in one task."""
+    per_transfer = lines.groupBy("product_id", "picking_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"))
+    agg = per_transfer.join(_categories(products), "product_id").groupBy("category_id").agg(
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
+        F.count_distinct("picking_id").alias("pickings"),
+    )
+    return ranked(agg, [F.desc("quantity"), F.asc("category_id")], n, ["category_id", "lines", "quantity", "pickings"])
+
+
+def _categories(products: DataFrame) -> DataFrame:
+    return products.where(F.col("category_id").isNotNull()).select("product_id", "category_id")
+
+
+def top_categories_received(stock_move: DataFrame, stock_picking_type: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """Product categories by quantity received from vendors, with move and receipt counts."""
+    per_receipt = received_moves(stock_move, stock_picking_type).groupBy("product_id", "picking_id").agg(
+        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("moves")
+    )
+    agg = per_receipt.join(_categories(products), "product_id").groupBy("category_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("moves").alias("moves"), F.count_distinct("picking_id").alias("receipts")
+    )
+    return ranked(agg, [F.desc_nulls_last("quantity"), F.asc("category_id")], n, ["category_id", "quantity", "moves", "receipts"])
+
+
+def received_moves(stock_move: DataFrame, stock_picking_type: DataFrame) -> DataFrame:
+    """Done moves of transfer types coded 'incoming'; moves without a type are left out."""
+    incoming = stock_picking_type.where(F.col("code") == F.lit("incoming")).select(F.col("id").alias("picking_type_id"))
+    return stock_move.where(F.col("state") == F.lit("done")).join(incoming, "picking_type_id", "left_semi")
+
+
 def top_products_received(stock_move: DataFrame, stock_picking_type: DataFrame, n: int = 10) -> DataFrame:
     """Products by quantity received: done moves of transfer types coded 'incoming'
     (moves without a type are left out), with move and receipt counts."""
-    incoming = stock_picking_type.where(F.col("code") == F.lit("incoming")).select(
-        F.col("id").alias("picking_type_id")
-    )
-    received = stock_move.where(F.col("state") == F.lit("done")).join(
-        incoming, "picking_type_id", "left_semi"
-    )
-    per_product = received.groupBy("product_id").agg(
+    per_product = received_moves(stock_move, stock_picking_type).groupBy("product_id").agg(
         F.sum("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("moves"),
         F.count_distinct("picking_id").alias("receipts"),

@@ -238,9 +238,10 @@ def budget_sheets(sheets: DataFrame) -> DataFrame:
     """Typed budgets from workbook rows, keeping the workbook and row they came from.
 
     Same rules as `purchase_budgets`: a row without a month is dropped, the day of the
-    month is kept as written, and the budget may be null or negative.
+    month is kept as written, and the budget may be null or negative. Rows that report a
+    workbook's error are kept.
     """
-    df = sheets.where(valid(sheets, "month", "date"))
+    df = sheets.where(valid(sheets, "month", "date") | F.col("error").isNotNull())
     return df.select(
         F.regexp_extract("workbook", r"([^/]+)$", 1).alias("workbook"),
         "sheet_row",
@@ -248,6 +249,7 @@ def budget_sheets(sheets: DataFrame) -> DataFrame:
         convert(df, "budget", "double").alias("budget"),
         convert(df, "category", "text").alias("category"),
         convert(df, "notes", "text").alias("notes"),
+        "error",
     )
 
 

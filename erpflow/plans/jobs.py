@@ -14,6 +14,7 @@ from collections.abc import MutableMapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erpflow.operators import accounting as ac
 from erpflow.operators import approx as ax
 from erpflow.operators import demand as dm
 from erpflow.operators import kpis as kp
@@ -28,6 +29,7 @@ from erpflow.plans import layers
 from erpflow.sources.raw_layer import load_raw_layer
 from erpflow.sources.sinks import tables_folder
 from erpflow.sources.tables import SourceFolder, read_source, stream_path, table_path
+from erpflow.sources.workbooks import workbook_rows
 from erpflow.streaming import monthly_tables as st
 
 
@@ -123,7 +125,12 @@ def monthly_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stock_turnover_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly delivered cost over month-end stock value."""
-    return sv.stock_turnover(_src(spark, source_dir, "stock_valuation_layer"), monthly_stock_value_job(spark, source_dir))
+    delivered = mv.delivered_moves(
+        _src(spark, source_dir, "stock_move"), _src(spark, source_dir, "stock_picking"), _src(spark, source_dir, "stock_picking_type")
+    )
+    return sv.stock_turnover(
+        _src(spark, source_dir, "stock_valuation_layer"), delivered, monthly_stock_value_job(spark, source_dir)
+    )
 
 
 # ---- slow-moving rule ---------------------------------------------------------------
@@ -458,6 +465,54 @@ def demand_segment_scoring_job(spark: SparkSession, source_dir: str, split: str
     return model.score(scored).select("product_id", "month", "cluster_id", "demand_segment")
 
 
+def report_top_categories_delivered_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten product categories with the largest delivered quantity."""
+    return rp.top_categories_delivered(delivered_lines_of(spark, source_dir), products_job(spark, source_dir))
+
+
+def report_top_categories_received_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten product categories with the largest quantity received from vendors."""
+    types = _src(spark, source_dir, "stock_picking_type")
+    return rp.top_categories_received(_src(spark, source_dir, "stock_move"), types, products_job(spark, source_dir))
+
+
+def report_top_buyers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten buyers with the largest confirmed purchases, before tax."""
+    top = rp.top_groups(_confirmed_purchases(spark, source_dir), "user_id", amount="amount_untaxed")
+    return top.withColumnRenamed("amount", "amount_untaxed")
+
+
+def report_top_purchase_requests_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest open requests for quotation, before tax."""
+    columns = [
+        ("order_id", "id"), ("order_name", "name"), ("created_at", "create_date"), ("partner_id", "partner_id"),
+        ("user_id", "user_id"), ("amount_untaxed", "amount_untaxed"),
+    ]
+    orders = _src(spark, source_dir, "purchase_order")
+    return rp.top_documents(orders, ("draft", "sent", "to approve"), columns, amount="amount_untaxed")
+
+
+def report_invoice_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced total, number, average and unpaid rest of posted customer invoices and refunds."""
+    return ac.invoice_summary(_src(spark, source_dir, "account_move"))
+
+
+def report_dso_job(spark: SparkSession, source_dir: str, year: int = 2026) -> DataFrame:
+    """Days sales outstanding of one year from the posted ledger."""
+    return ac.days_sales_outstanding(ac.posted_ledger(_src(spark, source_dir, "account_move_line")), year)
+
+
+def category_margin_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, direct cost and margin per product category."""
+    return ac.category_margin(_src(spark, source_dir, "account_move_line"), products_job(spark, source_dir))
+
+
+def load_budget_workbooks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed budget rows of all budget workbooks, and one row with the error of each unreadable file."""
+    files = _src(spark, source_dir, "budget_workbook").select(F.col("file_name").alias("path"), "content")
+    return tt.budget_sheets(workbook_rows(files, ["month", "budget", "category", "notes"]))
+
+
 # ---- the layer chain ------------------------------------------------------------------
 
 def warehouse(spark: SparkSession, source_dir: str, job: str) -> str:

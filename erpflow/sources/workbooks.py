@@ -15,12 +15,12 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -87,12 +87,13 @@ def first_sheet_rows(content: bytes) -> list[list[str]]:
                     date_styles.add(i)
 
         rows: dict[int, dict[int, str]] = {}
+        line = 0
         for row in ET.fromstring(z.read(sheet_path)).iter(f"{{{_NS['m']}}}row"):
+            # Rows and cells without a reference follow the one before them.
+            line, col = int(row.get("r") or line + 1), -1
             for cell in row.findall("m:c", _NS):
                 match = _CELL_REF.match(cell.get("r", ""))
-                if not match:
-                    continue
-                col, line = _column_index(match.group(1)), int(match.group(2))
+                col = _column_index(match.group(1)) if match else col + 1
                 kind = cell.get("t", "n")
                 v = cell.find("m:v", _NS)
                 if kind == "inlineStr":
@@ -113,40 +114,43 @@ def first_sheet_rows(content: bytes) -> list[list[str]]:
     if not rows:
         return []
     width = max(max(cols) for cols in rows.values()) + 1
-    return [[rows[line].get(c, "") for c in range(width)] for line in sorted(rows)]
+    return [[rows.get(line, {}).get(c, "") for c in range(width)] for line in range(min(rows), max(rows) + 1)]
 
 
 def _decode(columns: Sequence[str]):
+    names = ["workbook", "sheet_row", *columns, "error"]
+
+    def records(path: str, content: bytes) -> Iterator[dict]:
+        try:
+            rows = first_sheet_rows(content)
+        except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, zlib.error) as exc:
+            yield {"workbook": path, "error": f"{type(exc).__name__}: {exc}"}
+            return
+        header = [h.strip() for h in rows[0]] if rows else []
+        position = {h: i for i, h in enumerate(header) if h}
+        for number, row in enumerate(rows[1:], start=2):
+            if any(cell != "" for cell in row):
+                yield {"workbook": path, "sheet_row": number} | {c: row[position[c]] if c in position else "" for c in columns}
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for path, content in zip(batch["path"], batch["content"]):
-                rows = first_sheet_rows(bytes(content))
-                if not rows:
-                    continue
-                header = [h.strip() for h in rows[0]]
-                position = {h: i for i, h in enumerate(header) if h}
-                for number, row in enumerate(rows[1:], start=2):
-                    if not any(cell != "" for cell in row):
-                        continue
-                    record = {"workbook": path, "sheet_row": number}
-                    for c in columns:
-                        i = position.get(c)
-                        record[c] = row[i] if i is not None and i < len(row) else ""
-                    out.append(record)
-            yield pd.DataFrame(out, columns=["workbook", "sheet_row", *columns])
+                yield pd.DataFrame(list(records(path, bytes(content))), columns=names, dtype=object)
 
     return decode
 
 
-def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of the first sheet of every workbook matching `path`, as text.
+def workbook_rows(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of the first sheet of every workbook in `files` (path, content), as text.
 
-    `columns` names the header cells to keep; a header that is missing gives ''.
-    Output: workbook (file path), sheet_row (row number in the sheet), then `columns`.
+    `columns` names the header cells to keep; a header that is missing gives ''. Output:
+    workbook (path), sheet_row (row number in the sheet), `columns`, error. A file that
+    cannot be opened gives one row with only its path and the error.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    # One workbook per task: each file is decoded on its own and never merged on the driver.
-    files = files.select("path", "content").repartition(F.col("path"))
-    schema = "workbook string, sheet_row int, " + ", ".join(f"`{c}` string" for c in columns)
-    return files.mapInPandas(_decode(columns), schema)
+    schema = "workbook string, sheet_row int, " + "".join(f"`{c}` string, " for c in columns) + "error string"
+    return files.select("path", "content").mapInPandas(_decode(columns), schema)
+
+
+def read_workbooks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """`workbook_rows` of every workbook file under `path`."""
+    return workbook_rows(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path), columns)
