@@ -257,17 +257,20 @@ def inventory_value(
     product_template: DataFrame,
     storable: str = "product",
 ) -> DataFrame:
-    """Total value and number of valuation layers of storable products."""
+    """Total value and number of valuation layers of storable products.
+
+    Layers are summed per product before the join, so that a product with a large share of
+    them sends one row per task."""
     storable_templates = product_template.where(F.col("detailed_type") == F.lit(storable)).select(
         F.col("id").alias("product_tmpl_id")
     )
     storable_products = product_product.join(storable_templates, "product_tmpl_id", "left_semi").select(
         F.col("id").alias("product_id")
     )
-    counted = stock_valuation_layer.join(storable_products, "product_id", "left_semi")
-    return counted.agg(
+    per_product = stock_valuation_layer.groupBy("product_id").agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("layers"))
+    return per_product.join(storable_products, "product_id", "left_semi").agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_value"),
-        F.count(F.lit(1)).alias("layers"),
+        F.coalesce(F.sum("layers"), F.lit(0)).cast("bigint").alias("layers"),
     )
 
 

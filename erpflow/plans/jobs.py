@@ -424,7 +424,7 @@ def dq_unique_key_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_zscores_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population z-scores of the four demand features per product-month."""
-    return dm.feature_zscores(monthly_movement_job(spark, source_dir))
+    return dm.feature_zscores(dm.materialize(monthly_movement_job(spark, source_dir)))
 
 
 def demand_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,7 +433,7 @@ def demand_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _rule_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dm.rule_clusters(monthly_movement_job(spark, source_dir))
+    return dm.rule_clusters(dm.materialize(monthly_movement_job(spark, source_dir)))
 
 
 def cluster_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
