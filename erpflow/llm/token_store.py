@@ -14,7 +14,6 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,60 +62,74 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = ["'", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
-        self.known: dict[str, list[int]] = {}
         self.kinds = _character_kinds()
+        (blank,), (self.line_feed,) = self._ids(" "), self._ids("\n")
+        sign, vocabulary = self.tokenizer.id_to_token(blank), self.tokenizer.get_vocab()
+        self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.blank_first[[i for token, i in vocabulary.items() if token.startswith(sign)]] = True
+        self._forget()
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _forget(self) -> None:
+        """Known words by the digests of their characters, in order, with their places in `pool`."""
+        self.digests, self.places, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.zeros(0, "<u4")
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text. Texts of less than PIECE characters may have 2 * PIECE in all."""
         plain = [len(t) < PIECE and not any(s in t for s in self.special) for t in texts]
         results = iter(self._encode_plain([t for t, easy in zip(texts, plain) if easy]))
-        return [next(results) if easy else np.array(self._ids(t), "<u4") for t, easy in zip(texts, plain)]
+        return [next(results) if easy else self._ids(t) for t, easy in zip(texts, plain)]
 
     def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         joined = "".join(texts)
         if not joined:
             return [np.zeros(0, "<u4")] * len(texts)
         points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        ends = np.cumsum([len(t) for t in texts])
-        starts = self._word_starts(points, np.r_[0, ends[:-1]])
-        digests = stretch_digests(points, starts, np.r_[starts[1:], len(points)])
-        _, first, word = np.unique(digests, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        words = [joined[a:b] for a, b in zip(starts[first].tolist(), np.r_[starts[1:], len(points)][first].tolist())]
-        found = list(map(self.known.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(new, self._learn([words[i] for i in new]), strict=True):
-            found[i] = ids
-        sizes = np.array([len(ids) for ids in found])
-        flat = np.fromiter(chain.from_iterable(found), "<u4", sizes.sum())
-        lengths = sizes[word]
+        text_ends = np.cumsum([len(t) for t in texts])
+        starts = self._word_starts(points, np.r_[0, text_ends[:-1]])
+        ends = np.r_[starts[1:], len(points)]
+        distinct, first, word = np.unique(stretch_digests(points, starts, ends), return_index=True, return_inverse=True)
+        if len(self.digests) > KNOWN_WORDS:
+            self._forget()
+        new = ~np.isin(distinct, self.digests, assume_unique=True)
+        if new.any():
+            self._learn(distinct[new], joined, points, starts[first[new]], ends[first[new]])
+        known = np.searchsorted(self.digests, distinct)[word]
+        lengths = self.sizes[known]
         after = np.cumsum(lengths)
-        ids = flat[np.repeat((np.cumsum(sizes) - sizes)[word] - (after - lengths), lengths) + np.arange(after[-1])]
-        cuts = np.r_[0, after][np.searchsorted(starts, ends)]
+        ids = self.pool[np.repeat(self.places[known] - (after - lengths), lengths) + np.arange(after[-1])]
+        cuts = np.r_[0, after][np.searchsorted(starts, text_ends)]
         return np.split(ids, cuts[:-1])
 
-    def _learn(self, words: list[str]) -> list[list[int]]:
+    def _learn(self, digests: np.ndarray, joined: str, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         """Ask for new words, many in one text where that splits into the same words again."""
-        blank = [w for w in words if w[0] == " " and len(w) > 1 and not w[1].isspace()]
-        bare = [w for w in words if not w[0].isspace()]
-        if blank:
-            self.known.update(zip(blank, self._ids_by_word("".join(blank)), strict=True))
-        if bare:  # a line feed between two words is a word of its own
-            self.known.update(zip(bare, self._ids_by_word("\n".join(bare))[::2], strict=True))
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self._ids(word)
-        return [self.known[w] for w in words]
-
-    def _ids_by_word(self, text: str) -> list[list[int]]:
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        ids, word = encoding.ids, np.array(encoding.word_ids)
-        cuts = [0, *(np.flatnonzero(word[1:] != word[:-1]) + 1).tolist(), len(ids)]
-        return [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        head, second = points[starts], points[np.minimum(starts + 1, len(points) - 1)]
+        bare = (self.kinds[head] > 0) & (head > 0x20)
+        blank = (head == 0x20) & (ends - starts > 1) & (self.kinds[second] > 0) & (second > 0x20)
+        order = np.r_[np.flatnonzero(blank), np.flatnonzero(bare), np.flatnonzero(~blank & ~bare)]
+        words = [joined[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist())]
+        n_blank, n_joined = blank.sum(), blank.sum() + bare.sum()
+        after_blank = self._ids("".join(words[:n_blank]))
+        after_line = self._ids("".join("\n" + w for w in words[n_blank:n_joined]))
+        line_feeds = after_line == self.line_feed
+        alone = [self._ids(w) for w in words[n_joined:]]
+        blank_starts = np.flatnonzero(self.blank_first[after_blank])
+        bare_starts = np.flatnonzero(line_feeds) - np.arange(line_feeds.sum())
+        pool = np.concatenate([after_blank, after_line[~line_feeds], *alone])
+        places = np.r_[
+            blank_starts, len(after_blank) + bare_starts, len(pool) - np.cumsum([len(i) for i in alone][::-1], dtype=int)[::-1]
+        ]
+        if len(places) != len(words):
+            raise ValueError("the tokenizer splits joined words differently")
+        merged = np.r_[self.digests, digests[order]]
+        by_digest = np.argsort(merged, kind="stable")
+        self.digests = merged[by_digest]
+        self.places = np.r_[self.places, len(self.pool) + places][by_digest]
+        self.sizes = np.r_[self.sizes, np.diff(np.r_[places, len(pool)])][by_digest]
+        self.pool = np.r_[self.pool, pool]
 
     def _word_starts(self, points: np.ndarray, texts: np.ndarray) -> np.ndarray:
         kinds = self.kinds[points]

@@ -26,6 +26,16 @@ def test_stored_tokens_equal_the_tokenizer(spark, tmp_path):
         start += len(ids)
 
 
+def test_words_met_before_keep_their_ids(monkeypatch):
+    """Texts are encoded alike whether their words are new, known or forgotten."""
+    monkeypatch.setattr(token_store, "KNOWN_WORDS", 12)
+    definition = token_store.read_tokenizer()
+    encoder, library = token_store.WordEncoder(definition), Tokenizer.from_str(definition)
+    texts = [*(t or "" for t in TEXTS), "\x1cq \x1f r\x85s", "\n\nworld Hello", "Hello\nworld 漢字", "Ġ Ċ \u0301 a\u0301"]
+    for group in (texts, texts[::-1], [texts[0]], [""], texts[5:]):
+        assert [ids.tolist() for ids in encoder.encode(group)] == [library.encode(t, add_special_tokens=False).ids for t in group]
+
+
 def test_pieces_equal_the_library_and_point_to_their_source(spark):
     model = pieces.read_model()
     library = SentencePieceProcessor(model_proto=model)
