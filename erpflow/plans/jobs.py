@@ -19,10 +19,12 @@ from erpflow.operators import approx as ax
 from erpflow.operators import demand as dm
 from erpflow.operators import kpis as kp
 from erpflow.operators import movement as mv
+from erpflow.operators import order_matching as om
 from erpflow.operators import quality as qa
 from erpflow.operators import reports as rp
 from erpflow.operators import receipts as rc
 from erpflow.operators import slow_moving as sm
+from erpflow.operators import stock_planning as sp
 from erpflow.operators import stock_value as sv
 from erpflow.operators import typed_tables as tt
 from erpflow.plans import layers
@@ -507,6 +509,37 @@ def category_margin_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ac.category_margin(_src(spark, source_dir, "account_move_line"), products_job(spark, source_dir))
 
 
+def order_to_cash_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed sales orders followed through delivery and invoicing to payment."""
+    return om.order_to_cash(*(_src(spark, source_dir, t) for t in ("sale_order", "stock_picking", "stock_move", "account_move")))
+
+
+def three_way_match_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed purchase orders checked against their receipts and vendor bills."""
+    tables = ("purchase_order", "stock_picking", "stock_picking_type", "stock_move", "account_move")
+    return om.three_way_match(*(_src(spark, source_dir, t) for t in tables))
+
+
+def replenishment_plan_job(spark: SparkSession, source_dir: str, as_of: str = "2027-01-01 00:00:00", window_days: int = 90) -> DataFrame:
+    """How much of each product sold in the last `window_days` to reorder."""
+    moves, types = _src(spark, source_dir, "stock_move"), _src(spark, source_dir, "stock_picking_type")
+    recent = _src(spark, source_dir, "stock_move_line").where(rp.in_period("date", as_of, window_days))
+    lines = mv.delivered_lines(recent, moves, _src(spark, source_dir, "stock_picking"), types)
+    return sp.replenishment_plan(lines, _src(spark, source_dir, "stock_quant"), moves, types, window_days)
+
+
+def reconcile_stock_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Booked movements against counted stock, per product and internal location."""
+    return sp.reconcile_stock(_src(spark, source_dir, "stock_move_line"), _src(spark, source_dir, "stock_quant"))
+
+
+def forecast_demand_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered quantity forecast per product for January 2027 and the three months before it."""
+    return sp.forecast_demand(
+        monthly_movement_job(spark, source_dir), tested=["2026-10-01", "2026-11-01", "2026-12-01"], coming="2027-01-01"
+    )
+
+
 def load_budget_workbooks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed budget rows of all budget workbooks, and one row with the error of each unreadable file."""
     files = _src(spark, source_dir, "budget_workbook").select(F.col("file_name").alias("path"), "content")
