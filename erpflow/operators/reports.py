@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpflow.functions.calendar import fractional_days, month_start
+from erpflow.operators.receipts import purchase_receipts
 
 INTERNAL_LOCATIONS = (8, 18, *range(30, 46))
 
@@ -344,20 +345,22 @@ def sales_scorecard(sale_order: DataFrame, as_of: dt.datetime | str = "2026-12-0
 
 def purchase_scorecard(
     purchase_order: DataFrame,
-    purchase_receipts: DataFrame,
+    stock_picking: DataFrame,
     as_of: dt.datetime | str = "2026-12-01 00:00:00",
     days: int = 30,
 ) -> DataFrame:
     """Confirmed purchase orders, amount, average order and rounded-up lead time,
-    in the trailing period and the one before."""
+    in the trailing period and the one before. Only transfers of these orders are grouped."""
     confirmed = {"state": ("purchase", "done")}
     both = in_period("date_order", as_of, days, filters=confirmed) | in_period(
         "date_order", as_of, days, offset=1, filters=confirmed
     )
-    orders = purchase_order.where(both).select(
+    recent = purchase_order.where(both)
+    orders = recent.select(
         F.col("id").alias("order_id"), in_period("date_order", as_of, days).alias("current"), "amount_total"
     )
-    received = purchase_receipts.where(F.col("last_received_at").isNotNull()).select(
+    transfers = stock_picking.join(recent.select(F.col("name").alias("origin")), "origin", "left_semi")
+    received = purchase_receipts(recent, transfers).where(F.col("last_received_at").isNotNull()).select(
         "order_id", fractional_days(F.col("ordered_at"), F.col("last_received_at")).alias("lead")
     )
     rows = orders.join(received, "order_id", "left")

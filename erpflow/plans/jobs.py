@@ -338,7 +338,7 @@ def report_sales_scorecard_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def report_purchase_scorecard_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Purchasing measures for the last 30 days against the 30 days before."""
-    return rp.purchase_scorecard(_src(spark, source_dir, "purchase_order"), purchase_receipts_job(spark, source_dir))
+    return rp.purchase_scorecard(_src(spark, source_dir, "purchase_order"), _src(spark, source_dir, "stock_picking"))
 
 
 # ---- data tests -----------------------------------------------------------------------

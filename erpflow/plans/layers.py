@@ -72,6 +72,16 @@ def typed_builders(raw: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataF
     }
 
 
+def movement_of_typed(table: Callable[[str], DataFrame]) -> DataFrame:
+    """monthly_movement from typed tables, their columns put back under the sources' names."""
+    return mv.monthly_movement(
+        table("move_lines").withColumnsRenamed({"move_line_id": "id", "moved_at": "date"}),
+        table("moves").withColumnRenamed("move_id", "id"),
+        table("pickings").withColumnRenamed("picking_id", "id"),
+        table("picking_types").withColumnRenamed("picking_type_id", "id"),
+    )
+
+
 class _RawTables(Mapping[str, DataFrame]):
     """The raw layer's tables, read on access."""
 
@@ -93,17 +103,21 @@ class _RawTables(Mapping[str, DataFrame]):
 def build_typed_tables(spark: SparkSession, raw_root: str, typed_root: str, parallelism: int = 8) -> DataFrame:
     """Build and write the fourteen typed tables from the raw layer; report row counts.
 
-    The thirteen tables that read only the raw layer are written concurrently;
-    monthly_stock_value is then built from the written valuation_layers table.
+    The twelve tables of single rows are written concurrently. The two monthly tables are
+    then built from them, so that the largest sources are parsed from text once.
     """
     ensure_layer(spark, typed_root)
+    monthly = {
+        "monthly_movement": lambda: movement_of_typed(lambda name: read_table(spark, typed_root, name)),
+        "monthly_stock_value": lambda: sv.monthly_stock_value(read_table(spark, typed_root, "valuation_layers")),
+    }
     builders = typed_builders(_RawTables(spark, raw_root))
+    counts: dict[str, int] = {}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = {name: pool.submit(lambda b=build, n=name: replace_table_counted(b(), typed_root, n))
-                   for name, build in builders.items()}
-        counts = {name: f.result() for name, f in futures.items()}
-    stock_value = sv.monthly_stock_value(read_table(spark, typed_root, "valuation_layers"))
-    counts["monthly_stock_value"] = replace_table_counted(stock_value, typed_root, "monthly_stock_value")
+        for wave in ({n: b for n, b in builders.items() if n not in monthly}, monthly):
+            futures = {name: pool.submit(lambda b=build, n=name: replace_table_counted(b(), typed_root, n))
+                       for name, build in wave.items()}
+            counts |= {name: f.result() for name, f in futures.items()}
     return spark.createDataFrame([(name, counts[name]) for name in TYPED_TABLES], "table string, rows bigint")
 
 
