@@ -14,6 +14,7 @@ LAZY_JOBS = NARROW + [
     "approx_active_products", "approx_receipt_delay_quantiles", "report_top_customers",
     "report_top_products_delivered", "report_share_of_total", "report_best_seller", "report_late_receipts",
     "report_sales_scorecard", "report_purchase_scorecard", "dq_not_null", "dq_relationships", "stock_turnover",
+    "order_to_cash", "three_way_match", "replenishment_plan", "reconcile_stock", "forecast_demand",
 ]
 
 
@@ -37,3 +38,15 @@ def test_filters_and_columns_reach_the_scan(spark):
     plan = _plan(jobs.monthly_movement_job(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(date), IsNotNull(id), IsNotNull(product_id)" in plan
     assert "ReadSchema: struct<id:bigint,move_id:bigint,product_id:bigint,quantity:double,state:string,date:timestamp_ntz>" in plan
+
+
+def test_the_reorder_window_reaches_the_scan(spark):
+    plan = _plan(jobs.replenishment_plan_job(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(date,2026-10-03T00:00)" in plan and "LessThan(date,2027-01-01T00:00)" in plan
+
+
+def test_rows_are_summed_before_they_meet_orders(spark):
+    """Moves are summed per transfer, below the join with the transfers."""
+    plan = _plan(jobs.order_to_cash_job(spark, data_dir("sf0.001")))
+    moves = plan[: plan.index("product_uom_qty:double")]
+    assert "partial_sum" in moves.rsplit("Join", 1)[1]
