@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erpflow.llm.storage import stored
+from erpflow.llm.storage import bounded_sample, stored
 
 SUBSTRING_BITS = 16
 QUERY_BLOCK = 20_000
@@ -59,9 +59,10 @@ def fit_codes(sample: np.ndarray, norm: float, bits: int = 128, k: int = 20, rec
             u, _, v = np.linalg.svd(full.T @ np.sign(full @ turn))
             turn = u @ v
         model.rotation = np.c_[model.rotation, turn][:, :bits]
-    queries = sample[: max(1, len(sample) // 10)]
+    asked = rng.permutation(len(sample))[: max(1, len(sample) // 10)]
+    queries = sample[asked]
     scores = queries @ sample.T
-    scores[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
+    scores[np.arange(len(queries)), asked] = -np.inf
     near = np.argsort(-scores, axis=1)[:, : max(1, min(k, len(sample) - 1))]
     apart = np.bitwise_count(model.codes(queries, rows=False)[:, None] ^ model.codes(sample)[near]).sum(axis=2)
     model.radius = int(np.quantile(apart, recall)) if len(sample) > k else bits
@@ -84,8 +85,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample_rows: int
     """The `k` nearest other rows of each query by inner product: (query_id, rank, vec_id, score).
 
     `vectors` has vec_id and embedding. Rows with a null, zero or non-finite vector, or one
-    whose length is not the most common, take no part. The codes are learned on at most
-    `sample_rows` rows; all rows are indexed. Queries for which the radius holds fewer than
+    whose length is not the most common, take no part. The codes are learned on some
+    `sample_rows` rows drawn evenly; all rows are indexed. Queries for which the radius holds fewer than
     `k` rows are searched again without it, so they get all there are. Ties go to the
     smaller vec_id; rows that repeat a vec_id count as one.
     """
@@ -103,7 +104,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, sample_rows: int
     rows = clean.where(F.size("vector") == lengths["n"])
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     norm = rows.agg(F.sqrt(F.max(squares))).first()[0]
-    sample = np.array([r[0] for r in rows.select("vector").limit(sample_rows).collect()])
+    sample = np.array([r[0] for r in bounded_sample(rows.select("vector"), sample_rows).collect()])
     model = fit_codes(sample, norm, k=k)
     asked = rows.where("query")
     found = stored(_top(_search(rows, asked, model, k), k), "neighbours")
