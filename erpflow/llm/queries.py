@@ -19,6 +19,7 @@ from erpflow.llm import (
     simhash,
     token_store,
     url_filter,
+    words,
 )
 from erpflow.sources.sinks import run_folder
 
@@ -106,7 +107,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place and checksum in the token store, read back from its files."""
     path = run_folder(spark, "tokens")
-    token_store.write_tokens(table(spark, folder, "documents"), path, token_store.read_tokenizer())
+    token_store.write_tokens(table(spark, folder, "documents"), path, words.read_tokenizer())
     return token_store.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

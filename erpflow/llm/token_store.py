@@ -10,144 +10,26 @@ The chunks are rows of a Parquet table, whose files Spark can write to any stora
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from erpflow.llm.pieces import slices
-from erpflow.llm.repeated_text import PIECE, stretch_digests
+from erpflow.llm.repeated_text import PIECE
+from erpflow.llm.words import encoder_of
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
-KNOWN_WORDS = 500_000
 END_ID = 0
 CHUNKS = "shard int, chunk int, first long, n_ids long, doc_ids array<long>, lengths array<long>, data binary"
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """A tokenizer file's text, by default `byte_bpe_50k.json` in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
-def _character_kinds() -> np.ndarray:
-    """For every code point 0 for white space, 1 for letters, 2 for numbers and 3 for the rest."""
-    points = "".join(map(chr, range(0xD800))) + " " * 0x800 + "".join(map(chr, range(0xE000, 0x110000)))
-    kinds = np.full(0x110000, 3, np.uint8)
-    for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+")):
-        for run in regex.finditer(pattern, points):
-            kinds[run.start() : run.end()] = kind
-    return kinds
-
-
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, asking it once for each distinct word.
-
-    Merges never cross the words that the tokenizer splits a text into, so a text's ids are
-    those of its words in a row. Words are runs of letters, of numbers or of other signs, each
-    with one blank before it; they are found for many texts at once. Texts with an apostrophe,
-    which may start a contraction, or with a special token go to the tokenizer whole.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = ["'", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
-        self.kinds = _character_kinds()
-        (blank,), (self.line_feed,) = self._ids(" "), self._ids("\n")
-        sign, vocabulary = self.tokenizer.id_to_token(blank), self.tokenizer.get_vocab()
-        self.blank_first = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.blank_first[[i for token, i in vocabulary.items() if token.startswith(sign)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        """Known words by the digests of their characters, in order, with their places in `pool`."""
-        self.digests, self.places, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.pool = np.zeros(0, "<u4")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. Texts of less than PIECE characters may have 2 * PIECE in all."""
-        plain = [len(t) < PIECE and not any(s in t for s in self.special) for t in texts]
-        results = iter(self._encode_plain([t for t, easy in zip(texts, plain) if easy]))
-        return [next(results) if easy else self._ids(t) for t, easy in zip(texts, plain)]
-
-    def _encode_plain(self, texts: list[str]) -> list[np.ndarray]:
-        joined = "".join(texts)
-        if not joined:
-            return [np.zeros(0, "<u4")] * len(texts)
-        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-        text_ends = np.cumsum([len(t) for t in texts])
-        starts = self._word_starts(points, np.r_[0, text_ends[:-1]])
-        ends = np.r_[starts[1:], len(points)]
-        distinct, first, word = np.unique(stretch_digests(points, starts, ends), return_index=True, return_inverse=True)
-        if len(self.digests) > KNOWN_WORDS:
-            self._forget()
-        new = ~np.isin(distinct, self.digests, assume_unique=True)
-        if new.any():
-            self._learn(distinct[new], joined, points, starts[first[new]], ends[first[new]])
-        known = np.searchsorted(self.digests, distinct)[word]
-        lengths = self.sizes[known]
-        after = np.cumsum(lengths)
-        ids = self.pool[np.repeat(self.places[known] - (after - lengths), lengths) + np.arange(after[-1])]
-        cuts = np.r_[0, after][np.searchsorted(starts, text_ends)]
-        return np.split(ids, cuts[:-1])
-
-    def _learn(self, digests: np.ndarray, joined: str, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Ask for new words, many in one text where that splits into the same words again."""
-        head, second = points[starts], points[np.minimum(starts + 1, len(points) - 1)]
-        bare = (self.kinds[head] > 0) & (head > 0x20)
-        blank = (head == 0x20) & (ends - starts > 1) & (self.kinds[second] > 0) & (second > 0x20)
-        order = np.r_[np.flatnonzero(blank), np.flatnonzero(bare), np.flatnonzero(~blank & ~bare)]
-        words = [joined[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist())]
-        n_blank, n_joined = blank.sum(), blank.sum() + bare.sum()
-        after_blank = self._ids("".join(words[:n_blank]))
-        after_line = self._ids("".join("\n" + w for w in words[n_blank:n_joined]))
-        line_feeds = after_line == self.line_feed
-        alone = [self._ids(w) for w in words[n_joined:]]
-        blank_starts = np.flatnonzero(self.blank_first[after_blank])
-        bare_starts = np.flatnonzero(line_feeds) - np.arange(line_feeds.sum())
-        pool = np.concatenate([after_blank, after_line[~line_feeds], *alone])
-        places = np.r_[
-            blank_starts, len(after_blank) + bare_starts, len(pool) - np.cumsum([len(i) for i in alone][::-1], dtype=int)[::-1]
-        ]
-        if len(places) != len(words):
-            raise ValueError("the tokenizer splits joined words differently")
-        merged = np.r_[self.digests, digests[order]]
-        by_digest = np.argsort(merged, kind="stable")
-        self.digests = merged[by_digest]
-        self.places = np.r_[self.places, len(self.pool) + places][by_digest]
-        self.sizes = np.r_[self.sizes, np.diff(np.r_[places, len(pool)])][by_digest]
-        self.pool = np.r_[self.pool, pool]
-
-    def _word_starts(self, points: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        kinds = self.kinds[points]
-        start = np.r_[True, kinds[1:] != kinds[:-1]]
-        inner = np.ones(len(points) + 1, bool)
-        inner[texts] = False
-        start |= ~inner[:-1]
-        word = np.flatnonzero(start[1:] & inner[1:-1] & (kinds[1:] > 0) & (kinds[:-1] == 0)) + 1
-        start[word - 1] = True
-        start[word[points[word - 1] == 0x20]] = False
-        return np.flatnonzero(start)
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> WordEncoder:
-    return WordEncoder(definition)
-
-
 def pack(ids: np.ndarray, bits: bool = False, block_ids: int = BLOCK_IDS) -> bytes:
     """A chunk's bytes: the number of ids, the plane kind, the compressed planes' sizes, the planes."""
     compressor, planes = zstandard.ZstdCompressor(level=3), []
@@ -188,7 +70,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, bits: bool = False)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = _encoder(shared.value), TaskContext.get().partitionId()
+        encoder, shard = encoder_of(shared.value), TaskContext.get().partitionId()
         chunk = first = held = 0
         docs_held: list[int | None] = []
         ids_held: list[np.ndarray] = []

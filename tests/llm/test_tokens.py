@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from erpflow.llm import pieces, token_store
+from erpflow.llm import pieces, token_store, words
 
 TEXTS = ["Hello  world's\n\n  end ", "", None, "<|endoftext|> x", "é ß 漢字 𝄞 123,456 ''s", "a" * 5000, "\tcode()  {\n    return;\n}", "x \n", "  y", " \u3000z\u00a0 1", "  ", "a\n b"]
 
@@ -16,7 +17,7 @@ def test_planes_give_back_the_ids():
 
 
 def test_stored_tokens_equal_the_tokenizer(spark, tmp_path):
-    definition = token_store.read_tokenizer()
+    definition = words.read_tokenizer()
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").repartition(3)
     token_store.write_tokens(docs, str(tmp_path / "t"), definition, bits=True)
     found, start = {r.doc_id: r for r in token_store.read_tokens(spark, str(tmp_path / "t")).collect()}, 0
@@ -26,16 +27,30 @@ def test_stored_tokens_equal_the_tokenizer(spark, tmp_path):
         start += len(ids)
 
 
-def test_words_met_before_keep_their_ids(monkeypatch):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_met_before_keep_their_ids(monkeypatch, name):
     """Texts are encoded alike whether their words are new, known or forgotten."""
-    monkeypatch.setattr(token_store, "KNOWN_WORDS", 12)
-    definition = token_store.read_tokenizer()
-    encoder, library = token_store.WordEncoder(definition), Tokenizer.from_str(definition)
+    monkeypatch.setattr(words, "KNOWN_WORDS", 12)
+    definition = words.read_tokenizer(name)
+    encoder, library = words.encoder_of(definition), Tokenizer.from_str(definition)
+    encoder._forget()
     texts = [*(t or "" for t in TEXTS), "\x1cq \x1f r\x85s", "\n\nworld Hello", "Hello\nworld 漢字", "Ġ Ċ \u0301 a\u0301"]
+    texts += ["İstanbul ΣΑΣ ǅ", "\u1112\u1161\u11ab 한", "\u0558 \u208f", "</w> 12½ Ⅷ"]
     for group in (texts, texts[::-1], [texts[0]], [""], texts[5:]):
         assert [ids.tolist() for ids in encoder.encode(group)] == [library.encode(t, add_special_tokens=False).ids for t in group]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_with_one_digest_keep_their_own_ids(name):
+    """Swapping the letters of this sequence does not change a polynomial digest of 64 bits."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    two = one.translate(str.maketrans("ab", "ba"))
+    definition = words.read_tokenizer(name)
+    encoder, library = words.encoder_of(definition), Tokenizer.from_str(definition)
+    for group in ([one, two, f"{two} {one}"], [two], [one]):
+        assert [ids.tolist() for ids in encoder.encode(group)] == [library.encode(t, add_special_tokens=False).ids for t in group]
+
+
 def test_pieces_equal_the_library_and_point_to_their_source(spark):
     model = pieces.read_model()
     library = SentencePieceProcessor(model_proto=model)
