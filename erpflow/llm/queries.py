@@ -13,6 +13,7 @@ from erpflow.llm import (
     hamming_index,
     html_text,
     language,
+    packing,
     pieces,
     pii,
     repeated_text,
@@ -121,3 +122,10 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    pieces_of_docs = packing.cut_documents(table(spark, folder, "documents"), words.read_tokenizer("word_bpe_49k.json"), end_id=1)
+    slim = pieces_of_docs.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(slim, capacity=4096)
