@@ -1,7 +1,7 @@
 """Writing and reading layer tables.
 
-A layer is a folder of Parquet tables, one sub-folder per table. Every write is a
-full replace, as the data model is rebuilt in full on each run.
+A layer is a folder of tables, one sub-folder per table. Every write is a full replace, as the
+data model is rebuilt in full on each run; it publishes a new version of the table.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from erpflow.sources.versions import file_system, publish, read_version, write_version
+
 
 def ensure_layer(spark: SparkSession, root: str) -> str:
     """Create the layer folder if it does not exist yet and return its path."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, path = file_system(spark, root)
     if not fs.exists(path):
         fs.mkdirs(path)
     return root
@@ -26,49 +26,15 @@ def layer_table(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table's last write finished; Spark then leaves a _SUCCESS file."""
-    fs, marker = _file_system(spark, f"{path}/_SUCCESS")
-    return fs.exists(marker)
-
-
-def _staged(root: str, name: str) -> str:
-    return layer_table(f"{root.rstrip('/')}/_next", name)
-
-
-def _publish(spark: SparkSession, root: str, name: str, order_by: list[str] | None = None) -> None:
-    """Copy the finished new version over the table."""
-    table = spark.read.parquet(_staged(root, name))
-    if order_by:
-        table = table.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    table.write.mode("overwrite").parquet(layer_table(root, name))
-
-
-def _restore(spark: SparkSession, root: str, name: str) -> None:
-    """Finish a copy that a stopped run left half done."""
-    if not _complete(spark, layer_table(root, name)) and _complete(spark, _staged(root, name)):
-        _publish(spark, root, name)
-
-
 def replace_table(df: DataFrame, root: str, name: str, order_by: list[str] | None = None) -> str:
-    """Write `df` as table `name` of the layer, replacing any earlier version in full.
+    """Write `df` as the new version of table `name` of the layer.
 
-    The new version is computed and written beside the table first, so a source or job
-    that fails leaves the old table as it was. If a run stops while the finished version
-    is copied over the table, the next read or write of the table completes the copy.
+    Readers see the old version until the new one is complete. If the source or the job
+    fails, or the run stops at any point, the old version stays the current one.
     """
-    spark, staged = df.sparkSession, _staged(root, name)
-    _restore(spark, root, name)
-    df.write.mode("overwrite").parquet(staged)
-    _publish(spark, root, name, order_by)
-    fs, path = _file_system(spark, staged)
-    fs.delete(path, True)  # written a few lines above
-    return layer_table(root, name)
+    path = layer_table(root, name)
+    publish(df.sparkSession, path, write_version(df, path, order_by))
+    return path
 
 
 def replace_table_counted(df: DataFrame, root: str, name: str) -> int:
@@ -82,8 +48,8 @@ def replace_table_counted(df: DataFrame, root: str, name: str) -> int:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    _restore(spark, root, name)
-    return spark.read.parquet(layer_table(root, name))
+    """The current version of a layer's table."""
+    return read_version(spark, layer_table(root, name))
 
 
 def write_sorted(df: DataFrame, root: str, name: str, order_by: list[str]) -> str:

@@ -33,6 +33,7 @@ from erpflow.operators.movement import (
 from erpflow.operators.stock_value import monthly_stock_value
 from erpflow.operators.typed_tables import valuation_layers
 from erpflow.sources.sinks import shared_folder
+from erpflow.sources.versions import file_system
 
 FILES_PER_BATCH = 4
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,11 +56,6 @@ def file_stream(
     return reader.parquet(path)
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def _write_batches(output_path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.repartition(FILES_PER_BATCH).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
@@ -82,7 +78,7 @@ def start_writing(
 
 def current_table(spark: SparkSession, output_path: str, schema: StructType) -> DataFrame:
     """The latest row of every product and month; without any batch yet, an empty table."""
-    fs, path = _file_system(spark, output_path)
+    fs, path = file_system(spark, output_path)
     if not fs.exists(path):
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(output_path)
@@ -92,7 +88,7 @@ def current_table(spark: SparkSession, output_path: str, schema: StructType) ->
 
 def _versions(spark: SparkSession, path: str) -> dict[str, str]:
     """Size and time of every file of a table."""
-    fs, root = _file_system(spark, path)
+    fs, root = file_system(spark, path)
     found, files = {}, fs.listFiles(root, True)
     while files.hasNext():
         status = files.next()
@@ -112,7 +108,7 @@ def resumed_folder(spark: SparkSession, root: str, streamed: str, static: list[s
     now = _versions(spark, streamed)
     for attempt in count():
         folder = f"{root}/{digest}-{attempt}"
-        fs, seen = _file_system(spark, f"{folder}/seen/_SUCCESS")
+        fs, seen = file_system(spark, f"{folder}/seen/_SUCCESS")
         before = {r["file"]: r["version"] for r in spark.read.parquet(f"{folder}/seen").collect()} if fs.exists(seen) else {}
         if all(now.get(file) == version for file, version in before.items()):
             spark.createDataFrame(sorted(now.items()), "file string, version string").write.mode("overwrite").parquet(f"{folder}/seen")
