@@ -101,3 +101,41 @@ def three_way_match(
         .otherwise("matched")
     )
     return matched.withColumn("result", result)
+
+
+def _spellings(name: Column) -> Column:
+    """The name and every text that comes from it by leaving one character out.
+
+    Two names that differ by one inserted, removed or replaced character share a spelling.
+    """
+    shortened = F.when(F.length(name) > 0, F.transform(
+        F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1))
+    ))
+    return F.array_distinct(F.concat(F.array(name), F.coalesce(shortened, F.array().cast("array<string>"))))
+
+
+def suggest_receipt_orders(stock_picking: DataFrame, stock_picking_type: DataFrame, purchase_order: DataFrame) -> DataFrame:
+    """A purchase order for every receipt whose order number matches none exactly.
+
+    Numbers are compared in lower case and without white space, and may then differ by one
+    character. The closest order wins, then one of the receipt's partner, then the smallest id.
+    Receipts without a close order stay, with null values.
+    """
+    incoming = stock_picking_type.where(F.col("code") == "incoming").select(F.col("id").alias("picking_type_id"))
+    named = stock_picking.where(F.trim(F.translate("origin", "\t\n\r", "   ")) != "")
+    receipts = named.join(incoming, "picking_type_id", "left_semi").join(
+        purchase_order.select(F.col("name").alias("origin")), "origin", "left_anti"
+    ).select(F.col("id").alias("picking_id"), "origin", "partner_id")
+
+    def spelled(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("plain", F.lower(F.translate(name, " \t\n\r", ""))).where("plain != ''").withColumn("spelling", F.explode(_spellings(F.col("plain"))))
+
+    asked = spelled(receipts, "origin").select("picking_id", "partner_id", "spelling", F.col("plain").alias("asked"))
+    orders = spelled(purchase_order, "name").select(
+        "spelling", "plain", F.col("id").alias("order_id"), F.col("name").alias("order_name"), F.col("partner_id").alias("vendor_id")
+    )
+    edits = F.levenshtein("asked", "plain").cast("int")
+    close = asked.join(orders, "spelling").withColumn("edits", edits).where("edits <= 1")  # a shared spelling can mean two edits
+    other_partner = ~F.coalesce(F.col("partner_id") == F.col("vendor_id"), F.lit(False))
+    found = close.groupBy("picking_id").agg(F.min(F.struct("edits", other_partner, "order_id", "order_name")).alias("order"))
+    return receipts.join(found, "picking_id", "left").select("picking_id", "origin", "order.order_id", "order.order_name", "order.edits")

@@ -61,3 +61,28 @@ def purchase_receipts(purchase_order: DataFrame, stock_picking: DataFrame) -> Da
         *RECEIPT_COLUMNS[:-1],
         F.coalesce(F.col("receipt_count"), F.lit(0)).cast("bigint").alias("receipt_count"),
     )
+
+
+def predict_receipt_dates(receipts: DataFrame, as_of: str, least_orders: int = 20) -> DataFrame:
+    """When each confirmed order that is open at `as_of` will be received in full.
+
+    `receipts` comes from `purchase_receipts`. Only orders received before `as_of` teach: the
+    prediction is the planned time plus the median delay of the vendor, or of all orders for
+    vendors with fewer than `least_orders` receipts, and not before `as_of` for orders placed by then.
+    """
+    confirmed = receipts.where(F.col("state").isin("purchase", "done"))
+    moment = F.lit(as_of).cast("timestamp_ntz")
+    received = confirmed.where(F.col("last_received_at") < moment)
+    delay = F.timestamp_diff("SECOND", F.col("planned_at"), F.col("last_received_at"))
+    overall = received.agg(F.percentile_approx(delay, 0.5)).first()[0] or 0
+    vendors = received.where(F.col("vendor_id").isNotNull()).groupBy("vendor_id").agg(
+        F.percentile_approx(delay, 0.5).alias("delay"), F.count(F.lit(1)).alias("received")
+    ).where(F.col("received") >= least_orders)
+    still_open = confirmed.where(F.col("last_received_at").isNull() | (F.col("last_received_at") >= moment))
+    seconds = F.coalesce("delay", F.lit(overall)).cast("long")
+    expected = F.timestamp_add("SECOND", seconds, F.col("planned_at"))
+    return still_open.join(vendors, "vendor_id", "left").select(
+        "order_id", "vendor_id", "ordered_at", "planned_at",
+        F.when(F.col("ordered_at") < moment, F.greatest(expected, moment)).otherwise(expected).alias("expected_at"),
+        F.col("last_received_at").alias("actual_at"),
+    )

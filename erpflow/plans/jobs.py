@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from erpflow.operators import accounting as ac
 from erpflow.operators import approx as ax
+from erpflow.operators import costing as co
+from erpflow.operators import customers as cu
 from erpflow.operators import demand as dm
 from erpflow.operators import kpis as kp
 from erpflow.operators import movement as mv
+from erpflow.operators import order_cube as oc
 from erpflow.operators import order_matching as om
 from erpflow.operators import quality as qa
 from erpflow.operators import reports as rp
@@ -619,3 +622,64 @@ def streaming_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame
     return st.run_stock_value_stream(
         spark, layers_path, schema, f"{run}/monthly_stock_value", f"{run}/checkpoint"
     )
+
+
+# ---- costs, receivables and customers ---------------------------------------------------
+
+def delivery_margin_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin of every delivered line over the unit cost valid at its delivery."""
+    moves = mv.delivered_moves(*(_src(spark, source_dir, t) for t in ("stock_move", "stock_picking", "stock_picking_type")))
+    lines, layers_table = _src(spark, source_dir, "stock_move_line"), _src(spark, source_dir, "stock_valuation_layer")
+    return co.delivery_margin(lines, moves, layers_table, products_job(spark, source_dir))
+
+
+def fifo_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issued units with the receipts they came from, and the units still in stock."""
+    return co.fifo_cost(_src(spark, source_dir, "stock_valuation_layer"))
+
+
+def report_monthly_invoiced_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced amount per month over customer invoices and refunds."""
+    return ac.monthly_invoiced(_src(spark, source_dir, "account_move"))
+
+
+def report_top_invoices_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest customer invoices."""
+    return ac.top_invoices(_src(spark, source_dir, "account_move"))
+
+
+def report_best_seller_by_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product and the category with the largest revenue."""
+    return ac.best_seller_by_revenue(_src(spark, source_dir, "account_move_line"), products_job(spark, source_dir))
+
+
+def receivables_aging_job(spark: SparkSession, source_dir: str, as_of: str = "2027-01-01") -> DataFrame:
+    """Unpaid customer invoices per customer by days overdue."""
+    return ac.receivables_aging(_src(spark, source_dir, "account_move"), as_of)
+
+
+def abc_classification_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sold product's class by its place in the cumulated revenue."""
+    return ac.abc_classes(_src(spark, source_dir, "account_move_line"))
+
+
+def match_payments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments with the documents they settle, and both kinds left alone."""
+    return ac.match_payments(_src(spark, source_dir, "account_move"), _src(spark, source_dir, "account_move_line"))
+
+
+def order_cube_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirmed sales and purchases for every period by every dimension."""
+    return oc.order_cube(_src(spark, source_dir, "sale_order"), _src(spark, source_dir, "purchase_order"))
+
+
+def active_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About how many customers ordered per month, quarter and year."""
+    root = warehouse(spark, source_dir, "active_customers")
+    cu.store_monthly_customers(_src(spark, source_dir, "sale_order"), root)
+    return cu.active_customers(spark, root)
+
+
+def predict_receipt_dates_job(spark: SparkSession, source_dir: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    """When each open purchase order will be received."""
+    return rc.predict_receipt_dates(purchase_receipts_job(spark, source_dir), as_of)
