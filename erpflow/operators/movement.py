@@ -25,20 +25,24 @@ def outgoing_done_pickings(stock_picking: DataFrame, stock_picking_type: DataFra
     return done.join(outgoing, "picking_type_id", "left_semi").select("picking_id")
 
 
-def delivered_moves(stock_move: DataFrame, stock_picking: DataFrame, stock_picking_type: DataFrame) -> DataFrame:
-    """(move_id, picking_id) of moves that belong to a done outgoing picking."""
+def move_pickings(stock_move: DataFrame) -> DataFrame:
+    """(move_id, picking_id) of all moves."""
     sm = stock_move
-    move_pickings = sm.where(present(sm, "id")).select(
+    return sm.where(present(sm, "id")).select(
         convert(sm, "id", "long").alias("move_id"),
         convert(sm, "picking_id", "long").alias("picking_id"),
     )
-    return move_pickings.join(outgoing_done_pickings(stock_picking, stock_picking_type), "picking_id", "left_semi")
 
 
-def done_lines_of_moves(stock_move_line: DataFrame, moves: DataFrame) -> DataFrame:
-    """Done lines with a product and a date, matched by move_id to `moves`."""
+def delivered_moves(stock_move: DataFrame, stock_picking: DataFrame, stock_picking_type: DataFrame) -> DataFrame:
+    """(move_id, picking_id) of moves that belong to a done outgoing picking."""
+    return move_pickings(stock_move).join(outgoing_done_pickings(stock_picking, stock_picking_type), "picking_id", "left_semi")
+
+
+def done_lines(stock_move_line: DataFrame) -> DataFrame:
+    """(move_id, product_id, quantity, moved_at) of done lines with a product and a date."""
     ml = stock_move_line
-    lines = ml.where(
+    return ml.where(
         present(ml, "id") & (normalised(F.col("state")) == F.lit("done"))
     ).select(
         convert(ml, "move_id", "long").alias("move_id"),
@@ -46,6 +50,11 @@ def done_lines_of_moves(stock_move_line: DataFrame, moves: DataFrame) -> DataFra
         convert(ml, "quantity", "double").alias("quantity"),
         convert(ml, "date", "seconds").alias("moved_at"),
     ).where(F.col("product_id").isNotNull() & F.col("moved_at").isNotNull())
+
+
+def done_lines_of_moves(stock_move_line: DataFrame, moves: DataFrame) -> DataFrame:
+    """Done lines with a product and a date, matched by move_id to `moves`."""
+    lines = done_lines(stock_move_line)
     return lines.join(moves, "move_id", "inner").select("product_id", "picking_id", "quantity", "moved_at")
 
 

@@ -35,6 +35,7 @@ from erpflow.sources.raw_layer import load_raw_layer
 from erpflow.sources.sinks import tables_folder
 from erpflow.sources.tables import SourceFolder, read_source, stream_path, table_path
 from erpflow.sources.workbooks import workbook_rows
+from erpflow.streaming import delivery_service as ds
 from erpflow.streaming import monthly_tables as st
 
 
@@ -683,3 +684,20 @@ def active_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def predict_receipt_dates_job(spark: SparkSession, source_dir: str, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
     """When each open purchase order will be received."""
     return rc.predict_receipt_dates(purchase_receipts_job(spark, source_dir), as_of)
+
+
+def streaming_delivery_service_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time and in-full record of every completed delivery, from three streams."""
+    streamed = ["stock_move_line", "stock_move", "stock_picking"]
+    root = warehouse(spark, source_dir, "streaming_delivery_service")
+    run = st.resumed_folder(
+        spark, root, [table_path(source_dir, t) for t in streamed], [table_path(source_dir, "stock_picking_type")]
+    )
+    return ds.run_delivery_stream(
+        spark,
+        {t: stream_path(spark, source_dir, t) for t in streamed},
+        {t: _src(spark, source_dir, t).schema for t in streamed},
+        _src(spark, source_dir, "stock_picking_type"),
+        f"{run}/delivery_service",
+        f"{run}/checkpoint",
+    )

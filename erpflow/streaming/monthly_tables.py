@@ -56,20 +56,26 @@ def file_stream(
     return reader.parquet(path)
 
 
-def _write_batches(output_path: str) -> Callable[[DataFrame, int], None]:
+def _write_batches(output_path: str, combine: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition(FILES_PER_BATCH).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+        rows = combine(batch) if combine else batch
+        rows.repartition(FILES_PER_BATCH).write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
     return write
 
 
 def start_writing(
-    result: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
+    result: DataFrame,
+    output_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+    mode: str = "update",
+    combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a stream that keeps the changed rows of `result` under `output_path`."""
+    """Start a stream that keeps the changed rows of `result` under `output_path`, each batch after `combine` if given."""
     writer = (
-        result.writeStream.outputMode("update")
-        .foreachBatch(_write_batches(output_path))
+        result.writeStream.outputMode(mode)
+        .foreachBatch(_write_batches(output_path, combine))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -96,8 +102,8 @@ def _versions(spark: SparkSession, path: str) -> dict[str, str]:
     return found
 
 
-def resumed_folder(spark: SparkSession, root: str, streamed: str, static: list[str]) -> str:
-    """The folder in which the stream over table `streamed` goes on.
+def resumed_folder(spark: SparkSession, root: str, streamed: str | list[str], static: list[str]) -> str:
+    """The folder in which the stream over one or more tables goes on.
 
     It is the same for every start, so only new files are read. If a table in `static` or
     a file that was already there at an earlier start has changed, results built on it
@@ -105,7 +111,7 @@ def resumed_folder(spark: SparkSession, root: str, streamed: str, static: list[s
     """
     fixed = sorted(v for table in static for v in _versions(spark, table).items())
     digest = hashlib.sha256(repr(fixed).encode()).hexdigest()[:12]
-    now = _versions(spark, streamed)
+    now = {f: v for table in ([streamed] if isinstance(streamed, str) else streamed) for f, v in _versions(spark, table).items()}
     for attempt in count():
         folder = f"{root}/{digest}-{attempt}"
         fs, seen = file_system(spark, f"{folder}/seen/_SUCCESS")
