@@ -15,7 +15,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
@@ -61,6 +60,11 @@ def _number_text(raw: str) -> str:
 
 def first_sheet_rows(content: bytes) -> list[list[str]]:
     """All rows of the first sheet of an XLSX file, each cell as text ('' when empty)."""
+    return first_sheet(content)[1]
+
+
+def first_sheet(content: bytes) -> tuple[int, list[list[str]]]:
+    """The number of the first row in use, and the rows from there on."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         workbook = ET.fromstring(z.read("xl/workbook.xml"))
@@ -112,9 +116,9 @@ def first_sheet_rows(content: bytes) -> list[list[str]]:
                     text = _number_text(v.text)
                 rows.setdefault(line, {})[col] = text
     if not rows:
-        return []
+        return 1, []
     width = max(max(cols) for cols in rows.values()) + 1
-    return [[rows.get(line, {}).get(c, "") for c in range(width)] for line in range(min(rows), max(rows) + 1)]
+    return min(rows), [[rows.get(line, {}).get(c, "") for c in range(width)] for line in range(min(rows), max(rows) + 1)]
 
 
 def _decode(columns: Sequence[str]):
@@ -122,13 +126,13 @@ def _decode(columns: Sequence[str]):
 
     def records(path: str, content: bytes) -> Iterator[dict]:
         try:
-            rows = first_sheet_rows(content)
-        except (zipfile.BadZipFile, ET.ParseError, KeyError, EOFError, zlib.error) as exc:
+            first, rows = first_sheet(content)
+        except Exception as exc:  # whatever is wrong with one file must not stop the others
             yield {"workbook": path, "error": f"{type(exc).__name__}: {exc}"}
             return
         header = [h.strip() for h in rows[0]] if rows else []
         position = {h: i for i, h in enumerate(header) if h}
-        for number, row in enumerate(rows[1:], start=2):
+        for number, row in enumerate(rows[1:], start=first + 1):
             if any(cell != "" for cell in row):
                 yield {"workbook": path, "sheet_row": number} | {c: row[position[c]] if c in position else "" for c in columns}
 

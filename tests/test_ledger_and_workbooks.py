@@ -7,7 +7,7 @@ import zipfile
 from conftest import data_dir
 from erpflow.operators import accounting, reports, stock_value
 from erpflow.plans import jobs
-from erpflow.sources.workbooks import first_sheet_rows
+from erpflow.sources.workbooks import first_sheet_rows, workbook_rows
 
 JAN, FEB = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
 
@@ -69,3 +69,33 @@ def test_cells_without_references_read_like_those_with_them(spark):
     loaded = jobs.load_budget_workbooks_job(spark, data_dir("sf0.001")).collect()
     assert len({r.workbook for r in loaded if r.error is None}) == readable
     assert len([r for r in loaded if r.error]) == len(rows) - readable
+
+
+def workbook(sheet, workbook_xml=None):
+    """A small workbook made for the test."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    names = workbook_xml or f'<workbook {main} xmlns:r="{office}"><sheets><sheet name="A" r:id="r1"/></sheets></workbook>'
+    relations = '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="r1" Target="s.xml"/></Relationships>'
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as book:
+        book.writestr("xl/workbook.xml", names)
+        book.writestr("xl/_rels/workbook.xml.rels", relations)
+        book.writestr("xl/s.xml", f"<worksheet {main}><sheetData>{sheet}</sheetData></worksheet>")
+    return out.getvalue()
+
+
+def test_unreadable_workbooks_give_an_error_row_each(spark):
+    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
+    good = f'<row r="3">{cell.format("month")}</row><row r="4">{cell.format("2025-01-01")}</row><row r="6">{cell.format("2025-02-01")}</row>'
+    files = [
+        ("good", workbook(good)),
+        ("no sheet", workbook(good, '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"/>')),
+        ("text index", workbook('<row r="1"><c t="s"><v>7</v></c></row>')),
+        ("number", workbook('<row r="one"/>')),
+        ("cut off", workbook(good)[:100]),
+        ("empty", b""),
+    ]
+    rows = workbook_rows(spark.createDataFrame(files, "path string, content binary"), ["month"]).collect()
+    assert [(r.sheet_row, r.month) for r in rows if r.workbook == "good"] == [(4, "2025-01-01"), (6, "2025-02-01")]
+    assert sorted(r.workbook for r in rows if r.error) == sorted(name for name, _ in files[1:])

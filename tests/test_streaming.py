@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_dir
 from erpflow.plans import jobs
 from erpflow.sources.tables import read_source
+from erpflow.streaming import delivery_service as ds
 from erpflow.streaming import monthly_tables as st
 
 
@@ -77,3 +78,26 @@ def test_registered_streaming_jobs_equal_batch(spark):
     c = jobs.streaming_stock_value_job(spark, src)
     d = jobs.monthly_stock_value_job(spark, src)
     assert_same_rows(_rows(c.select(d.columns)), _rows(d), d.columns)
+
+
+def test_delivery_service_does_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    """Lines come first, then moves, then transfers, with a restart after each."""
+    src = data_dir("sf0.001")
+    names = ("stock_move_line", "stock_move", "stock_picking")
+    schemas = {t: read_source(spark, src, t).schema for t in names}
+    paths = {t: str(tmp_path / t) for t in names}
+    for path in paths.values():
+        os.makedirs(path)
+    counts = []
+    for t in names:
+        _split_into_files(spark, read_source(spark, src, t), str(tmp_path / "all" / t), parts=2)
+        for file in os.listdir(tmp_path / "all" / t):
+            if file.endswith(".parquet"):
+                shutil.copy(tmp_path / "all" / t / file, paths[t])
+        result = ds.run_delivery_stream(
+            spark, paths, schemas, read_source(spark, src, "stock_picking_type"), str(tmp_path / "out"), str(tmp_path / "cp"), max_files_per_trigger=1
+        )
+        counts.append(result.count())
+    expected = jobs.streaming_delivery_service_job(spark, src)
+    assert counts[:2] == [0, 0] and counts[2] == expected.count()
+    assert_same_rows(_rows(result), _rows(expected), expected.columns)
