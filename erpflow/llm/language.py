@@ -117,9 +117,10 @@ def identify(
     fitted on `labelled`, by default `docs` with the declared languages. `strength` is the
     number of pages that a parent's prior is worth.
 
-    A document is accepted if its text is better explained by a language than by evenly
-    drawn characters. Null and empty texts, and those without letters, have language null
-    and are not accepted. Rows keep their repeats; a missing piece of evidence is left out.
+    Noise, evenly drawn characters, is one more class. Beforehand it is as likely as a language that
+    fills its host, and it says nothing about the declared language. A document is accepted if all
+    evidence together favours a language. Null and empty texts, and those without letters, have
+    language null and are not accepted. Rows keep their repeats; a missing piece of evidence is left out.
     """
     none = F.lit(None).cast("string")
     declared = F.col("lang") if declared is None else declared
@@ -136,11 +137,11 @@ def identify(
     scored = text_scores(frame, model, ["doc_id", "declared", "host", "suffix"])
     best = F.array_position(F.slice("scores", 1, len(langs)), F.array_max(F.slice("scores", 1, len(langs)))).cast("int")
     scored = stored(
-        scored.withColumn("accepted", (F.array_max(F.slice("scores", 1, len(langs))) > F.element_at("scores", -1))).withColumn("guess", best),
+        scored.withColumn("like_a_language", F.array_max(F.slice("scores", 1, len(langs))) > F.element_at("scores", -1)).withColumn("guess", best),
         "language-scores",
     )
     counts = stored(
-        scored.where("accepted").groupBy("host", "suffix", "declared").agg(
+        scored.where("like_a_language").groupBy("host", "suffix", "declared").agg(
             *(F.count(F.when(F.col("guess") == i + 1, 1)).alias(f"n{i}") for i in range(len(langs)))
         ),
         "language-counts",
@@ -173,8 +174,13 @@ def identify(
         F.zip_with(F.slice("scores", 1, len(langs)), F.coalesce("prior", F.lit(whole)), lambda s, p: s + F.log(p)),
         F.coalesce(chances[F.coalesce("declared", F.lit(""))], flat), lambda s, c: s + F.log(c),
     )
-    posterior = scored.join(hosts, ["host", "suffix"], "left").select("doc_id", "accepted", fused.alias("logs"))
+    declared_by_noise = F.when(F.col("declared").isin(langs), F.log(F.lit(1.0 / len(langs)))).otherwise(0.0)
+    posterior = scored.join(hosts, ["host", "suffix"], "left").select(
+        "doc_id", fused.alias("logs"), (F.element_at("scores", -1) + declared_by_noise).alias("noise"),
+        (F.element_at("scores", -1) < 0).alias("readable"),
+    )
     top = F.array_max("logs")
+    posterior = posterior.withColumn("accepted", F.col("readable") & (top > F.col("noise")))
     share = 1 / F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - top))
     names = F.array(*(F.lit(x) for x in langs))
     return posterior.select(
