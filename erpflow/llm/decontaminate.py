@@ -1,14 +1,16 @@
 """Finding benchmark passages in training documents with a positional index.
 
-The words of the documents are posted with their positions. A passage is looked up from
-its rarest word in the corpus: each posting of that word, moved back by the word's offset
-in the passage, is the only place where the passage can start, and the words around the
-posting settle whether it does. Everything is a DataFrame expression, so it runs inside
-the JVM.
+The words by which passages are looked up are stored with their positions in the documents.
+A passage is looked up by its two rarest words in the corpus: their lists of positions, moved
+by the words' distance in the passage, are intersected, and only where both stand in place
+are the other words compared. The documents are read a fixed number of times, however many
+passages there are. Everything is a DataFrame expression, so it runs inside the JVM.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from erpflow.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD_GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BLOCK_WINDOWS = 50_000
-"""Passages looked up in one pass; their terms, some tens of MB, are broadcast."""
+PART_WORDS = 100_000
+"""Candidates of a long document are compared in parts of so many words, to bound a row's size."""
 
 
 def words(text: Column) -> Column:
@@ -43,67 +45,118 @@ def passages(items: DataFrame, window_words: int = 10) -> DataFrame:
     )
 
 
-def phrase_matches(docs: DataFrame, windows: DataFrame, slack: int = 0) -> DataFrame:
-    """Where each window occurs: (doc_id, item_id, start, length), start from 0.
+class PhraseIndex(NamedTuple):
+    """Windows with their two rarest words, and where those words stand in the documents."""
 
-    With `slack` 0 the words must follow each other exactly. With a larger one, a match is
-    a stretch of the window's length plus `slack` words around its rarest word that holds
-    all the window's words in any order. `windows` is processed in blocks of at most
-    BLOCK_WINDOWS, each broadcast, so any number of them works.
+    windows: DataFrame
+    """(item_id, window, first, second, offset, gap): `second` stands `gap` words after `first`,
+    which stands `offset` words into the window."""
+    postings: DataFrame
+    """(word, doc_id, position), position from 0."""
+
+
+def index_phrases(docs: DataFrame, windows: DataFrame) -> PhraseIndex:
+    """Post the words that windows are looked up by, in two passes over the documents.
+
+    The first pass counts the windows' words, the second posts the two rarest of each
+    window. Windows with a word that no document has are left out. The words are broadcast
+    only as long as Spark finds their stored table small enough.
     """
     tokens = docs.select("doc_id", words(F.col("text")).alias("words"))
-    numbered = stored(windows.withColumn("number", F.monotonically_increasing_id()), "windows")
-    blocks = -(-numbered.count() // BLOCK_WINDOWS)
-    parts = numbered.withColumn("part", F.pmod(F.xxhash64("number"), F.lit(max(blocks, 1))))
-    found = [_matches(tokens, parts.where(F.col("part") == i), slack) for i in range(max(blocks, 1))]
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionAll(more)
-    return result
-
-
-def _matches(tokens: DataFrame, windows: DataFrame, slack: int) -> DataFrame:
-    terms = windows.select("number", F.posexplode("window").alias("offset", "word"))
-    postings = tokens.select(F.explode("words").alias("word"))
-    counts = stored(
-        postings.join(F.broadcast(terms.select("word").distinct()), "word", "left_semi").groupBy("word").count(),
-        "term-counts",
+    terms = stored(
+        windows.withColumn("number", F.monotonically_increasing_id()).select(
+            "number", "item_id", "window", F.posexplode("window").alias("offset", "word")
+        ),
+        "window-terms",
     )
-    rarest = (
-        terms.join(F.broadcast(counts), "word")
-        .groupBy("number")
-        .agg(F.min(F.struct("count", "offset", "word")).alias("rarest"), F.count(F.lit(1)).alias("known"))
-        .join(windows, "number")
-        .where(F.col("known") == F.size("window"))
-        .select("item_id", "window", F.col("rarest.offset").alias("offset"), F.col("rarest.word").alias("word"))
+    vocabulary = stored(terms.select("word").distinct(), "window-words")
+    counts = stored(
+        tokens.select(F.explode("words").alias("word")).groupBy("word").count().join(vocabulary, "word", "left_semi"),
+        "word-counts",
     )
-    length, first = F.size("window"), F.col("position") - F.col("offset")
-    exact = (first >= 0) & (F.slice("words", F.greatest(first, F.lit(0)) + 1, length) == F.col("window"))
-    near = F.filter(
-        F.sequence(F.greatest(F.col("position") - length - slack + 1, F.lit(0)), "position"),
-        lambda s: F.size(F.array_except("window", F.slice("words", s + 1, length + slack))) == 0,
+    ranked = (
+        terms.join(counts, "word")
+        .groupBy("number", "item_id", "window")
+        .agg(F.array_sort(F.collect_list(F.struct("count", "offset", "word"))).alias("terms"))
+        .where(F.size("terms") == F.size("window"))
     )
-    found = tokens.select("doc_id", "words", F.posexplode("words").alias("position", "word")).join(
-        F.broadcast(rarest), "word"
+    first, second = F.col("terms")[0], F.col("terms")[F.least(F.size("terms"), F.lit(2)) - 1]
+    rarest = stored(
+        ranked.select(
+            "item_id", "window", first["word"].alias("first"), second["word"].alias("second"),
+            first["offset"].alias("offset"), (second["offset"] - first["offset"]).alias("gap"),
+        ),
+        "rarest-words",
     )
+    posted = stored(rarest.select(F.explode(F.array("first", "second")).alias("word")).distinct(), "posted-words")
+    postings = tokens.select("doc_id", F.posexplode("words").alias("position", "word")).join(posted, "word", "left_semi")
+    return PhraseIndex(rarest, stored(postings.select("word", "doc_id", "position"), "postings"))
+
+
+def phrase_matches(docs: DataFrame, index: PhraseIndex, slack: int = 0) -> DataFrame:
+    """Where each window of the index occurs: (doc_id, item_id, start, length), start from 0.
+
+    With `slack` 0 the words must follow each other exactly. With a larger one, a match is
+    a stretch of the window's length plus `slack` words that holds all the window's words in
+    any order; of overlapping stretches at least one is given. Only documents where a window's
+    two rarest words stand close enough are read again, to compare the other words.
+    """
+    reach = "length" if slack else "gap"
+    windows = index.windows.withColumn("length", F.size("window") + slack).withColumn("pair", F.xxhash64("first", "second", reach))
+    pairs = windows.select("pair", "first", "second", F.col(reach).alias("reach")).distinct()
+
+    def places(word: str, place: Column) -> DataFrame:
+        return index.postings.join(pairs, F.col("word") == F.col(word)).select("pair", "doc_id", place.alias("place"))
+
     if slack:
-        return found.select("doc_id", "item_id", near.alias("starts"), (length + slack).alias("length")).where(
-            F.size("starts") > 0
-        ).select("doc_id", "item_id", F.col("starts")[0].alias("start"), "length")
-    return found.where(exact).select("doc_id", "item_id", first.alias("start"), length.alias("length"))
+        cell = F.floor(F.col("position") / F.col("reach")).cast("int")
+        both = places("first", cell).intersect(places("second", F.explode(F.array(cell - 1, cell, cell + 1))))
+        start = (F.col("place") - 1) * F.col("length") + 1
+    else:
+        both = places("first", F.col("position")).intersect(places("second", F.col("position") - F.col("reach")))
+        start = F.col("place") - F.col("offset")
+    phrase = F.struct(start.alias("start"), "length", "item_id", "window")
+    candidates = stored(
+        both.join(windows, "pair")
+        .groupBy("doc_id", F.floor(start / PART_WORDS).alias("part"))
+        .agg(F.collect_set(phrase).alias("phrases")),
+        "phrase-candidates",
+    )
+    compared = (
+        docs.join(candidates, "doc_id")
+        .select("doc_id", words(F.col("text")).alias("words"), "phrases")
+        .select("doc_id", "words", F.explode("phrases").alias("phrase"))
+        .select("doc_id", "words", "phrase.*")
+    )
+    if not slack:
+        same = (F.col("start") >= 0) & (F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("length")) == F.col("window"))
+        return compared.where(same).select("doc_id", "item_id", "start", "length")
 
+    def holds(at: Column, size: Column) -> Column:
+        return F.size(F.array_except("window", F.slice("words", at + 1, size))) == 0
 
-def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
+    low = F.greatest("start", F.lit(0))
+    starts = F.filter(F.sequence(low, F.col("start") + 2 * F.col("length") - 2), lambda at: holds(at, F.col("length")))
+    return (
+        compared.where(holds(low, 3 * F.col("length")))
+        .select("doc_id", "item_id", F.get(starts, F.lit(0)).alias("start"), "length")
+        .where(F.col("start").isNotNull())
+    )
+
+
+def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, slack: int = 0) -> DataFrame:
     """How much of each document stands in a benchmark item.
 
     Returns (doc_id, n_words, n_hit, item_ids) for every document: its words, those inside
-    any occurrence of an item's window, and the items that occur, as sorted strings. Null
-    and empty texts have no words. Rows that share a doc_id share the matches of all of
+    any occurrence of an item's window, and the items that occur, as sorted strings. With
+    `slack`, near_item_ids also names the items of which a window's words stand together in
+    any order, with up to so many words between them. Null and empty texts have no words. Rows that share a doc_id share the matches of all of
     them; a null doc_id has none. Without benchmark items nothing is hit.
     """
-    hits = phrase_matches(docs, passages(items, window_words)).groupBy("doc_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "length"))).alias("runs"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"),
+    index = index_phrases(docs, passages(items, window_words))
+    ids = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
+    hits = phrase_matches(docs, index).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("start", "length"))).alias("runs"), ids.alias("item_ids")
     )
     covered = F.aggregate(
         "runs",
@@ -117,9 +170,13 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     )
     hits = stored(hits.select("doc_id", covered.alias("n_hit"), "item_ids"), "contaminated")
     counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    none, id_columns = F.array().cast("array<string>"), ["item_ids"]
+    if slack:
+        near = stored(phrase_matches(docs, index, slack).groupBy("doc_id").agg(ids.alias("near_item_ids")), "near-items")
+        hits, id_columns = hits.join(near, "doc_id", "full"), ["item_ids", "near_item_ids"]
     return counted.join(hits, "doc_id", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        *(F.coalesce(name, none).alias(name) for name in id_columns),
     )

@@ -91,12 +91,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document stand in passages of benchmark items."""
-    found = decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window_words=10)
+    """How many words of each document stand in passages of benchmark items, and how many items come near."""
+    docs, items = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    found = decontaminate.contamination(docs, items, window_words=10, slack=3)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
 
 
