@@ -123,7 +123,7 @@ def phrase_matches(docs: DataFrame, index: PhraseIndex, slack: int = 0) -> DataF
         "phrase-candidates",
     )
     compared = (
-        docs.join(candidates, "doc_id")
+        docs.select("doc_id", "text").join(candidates, "doc_id")
         .select("doc_id", words(F.col("text")).alias("words"), "phrases")
         .select("doc_id", "words", F.explode("phrases").alias("phrase"))
         .select("doc_id", "words", "phrase.*")

@@ -53,7 +53,7 @@ def test_contamination_equals_a_comparison_of_all_places(spark):
             draw.shuffle(words)
         texts[i] += " " + " ".join(words)
     texts += [None, "", "the " * 50, items[5][1], " ".join(text for _, text in items if text) * 3]
-    docs = spark.createDataFrame([(i, text, "x", 0) for i, text in enumerate(texts)], "doc_id long, text string, word string, start int")
+    docs = spark.createDataFrame([(i, text, "x", 0) for i, text in enumerate(texts)], "doc_id long, text string, phrases string, start int")
     found = contamination(docs, spark.createDataFrame(items, "item_id long, text string"), window_words=5, slack=2)
     rows = {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.near_item_ids) for r in found.collect()}
     assert rows == {i: plain_contamination(text, items, 5, 2) for i, text in enumerate(texts)}
