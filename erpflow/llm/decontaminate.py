@@ -1,10 +1,9 @@
 """Finding benchmark passages in training documents with a positional index.
 
-The words by which passages are looked up are stored with their positions in the documents.
+The words of the passages are stored with their positions in the documents.
 A passage is looked up by its two rarest words in the corpus: their lists of positions, moved
 by the words' distance in the passage, are intersected, and only where both stand in place
-are the other words compared. The documents are read a fixed number of times, however many
-passages there are. Everything is a DataFrame expression, so it runs inside the JVM.
+are the other words compared. The documents are read twice, however many passages there are. Everything is a DataFrame expression, so it runs inside the JVM.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from erpflow.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD_GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+END_MARK = ""
+"""Posted after the last word of each document; no word is empty."""
 PART_WORDS = 100_000
 """Candidates of a long document are compared in parts of so many words, to bound a row's size."""
 
@@ -46,79 +47,87 @@ def passages(items: DataFrame, window_words: int = 10) -> DataFrame:
 
 
 class PhraseIndex(NamedTuple):
-    """Windows with their two rarest words, and where those words stand in the documents."""
+    """Windows with their two rarest terms, and where those terms stand in the documents.
+
+    A term is a digest of a word. Two words with one digest only cause more places to be compared.
+    """
 
     windows: DataFrame
     """(item_id, window, first, second, offset, gap): `second` stands `gap` words after `first`,
     which stands `offset` words into the window."""
     postings: DataFrame
-    """(word, doc_id, position), position from 0."""
+    """(term, doc_id, position), position from 0."""
+    lengths: DataFrame
+    """(doc_id, n_words), a row for each row of the documents."""
 
 
 def index_phrases(docs: DataFrame, windows: DataFrame) -> PhraseIndex:
-    """Post the words that windows are looked up by, in two passes over the documents.
+    """Post the terms of the windows in one pass over the documents.
 
-    The first pass counts the windows' words, the second posts the two rarest of each
-    window. Windows with a word that no document has are left out. The words are broadcast
+    An end mark after each document's last word is posted too, so its place is the number of
+    words. Windows with a word that no document has are left out. The terms are broadcast
     only as long as Spark finds their stored table small enough.
     """
-    tokens = docs.select("doc_id", words(F.col("text")).alias("words"))
     terms = stored(
-        windows.withColumn("number", F.monotonically_increasing_id()).select(
-            "number", "item_id", "window", F.posexplode("window").alias("offset", "word")
-        ),
+        windows.withColumn("number", F.monotonically_increasing_id())
+        .select("number", "item_id", "window", F.posexplode("window").alias("offset", "word"))
+        .withColumn("term", F.xxhash64("word")),
         "window-terms",
     )
-    vocabulary = stored(terms.select("word").distinct(), "window-words")
-    counts = stored(
-        tokens.select(F.explode("words").alias("word")).groupBy("word").count().join(vocabulary, "word", "left_semi"),
-        "word-counts",
+    end = F.xxhash64(F.lit(END_MARK))
+    vocabulary = stored(terms.select("term").union(docs.sparkSession.range(1).select(end)).distinct(), "vocabulary")
+    marked = F.array_append(words(F.col("text")), END_MARK)
+    places = docs.select("doc_id", F.posexplode_outer(marked).alias("position", "word"))
+    postings = stored(
+        places.select(F.xxhash64("word").alias("term"), "doc_id", "position").join(vocabulary, "term", "left_semi"),
+        "postings",
     )
     ranked = (
-        terms.join(counts, "word")
+        terms.join(postings.groupBy("term").count(), "term")
         .groupBy("number", "item_id", "window")
-        .agg(F.array_sort(F.collect_list(F.struct("count", "offset", "word"))).alias("terms"))
+        .agg(F.array_sort(F.collect_list(F.struct("count", "offset", "term"))).alias("terms"))
         .where(F.size("terms") == F.size("window"))
     )
     first, second = F.col("terms")[0], F.col("terms")[F.least(F.size("terms"), F.lit(2)) - 1]
     rarest = stored(
         ranked.select(
-            "item_id", "window", first["word"].alias("first"), second["word"].alias("second"),
+            "item_id", "window", first["term"].alias("first"), second["term"].alias("second"),
             first["offset"].alias("offset"), (second["offset"] - first["offset"]).alias("gap"),
         ),
-        "rarest-words",
+        "rarest-terms",
     )
-    posted = stored(rarest.select(F.explode(F.array("first", "second")).alias("word")).distinct(), "posted-words")
-    postings = tokens.select("doc_id", F.posexplode("words").alias("position", "word")).join(posted, "word", "left_semi")
-    return PhraseIndex(rarest, stored(postings.select("word", "doc_id", "position"), "postings"))
+    looked_up = stored(rarest.select(F.explode(F.array("first", "second")).alias("term")).distinct(), "looked-up-terms")
+    lengths = postings.where(F.col("term") == end).select("doc_id", F.col("position").cast("long").alias("n_words"))
+    return PhraseIndex(rarest, stored(postings.join(looked_up, "term", "left_semi"), "rare-postings"), lengths)
 
 
 def phrase_matches(docs: DataFrame, index: PhraseIndex, slack: int = 0) -> DataFrame:
-    """Where each window of the index occurs: (doc_id, item_id, start, length), start from 0.
+    """Which windows of the index occur: (doc_id, item_id, length, starts), starts from 0.
 
-    With `slack` 0 the words must follow each other exactly. With a larger one, a match is
-    a stretch of the window's length plus `slack` words that holds all the window's words in
-    any order; of overlapping stretches at least one is given. Only documents where a window's
+    `starts` are the places where the window's words follow each other exactly. With `slack`,
+    there are also rows without any, for documents in which a stretch of the window's length
+    plus `slack` words holds all the window's words in any order. Only documents where a window's
     two rarest words stand close enough are read again, to compare the other words.
     """
-    reach = "length" if slack else "gap"
-    windows = index.windows.withColumn("length", F.size("window") + slack).withColumn("pair", F.xxhash64("first", "second", reach))
+    reach = "stretch" if slack else "gap"
+    windows = index.windows.withColumn("stretch", F.size("window") + slack).withColumn("pair", F.xxhash64("first", "second", reach))
     pairs = windows.select("pair", "first", "second", F.col(reach).alias("reach")).distinct()
 
-    def places(word: str, place: Column) -> DataFrame:
-        return index.postings.join(pairs, F.col("word") == F.col(word)).select("pair", "doc_id", place.alias("place"))
+    def places(term: str, place: Column) -> DataFrame:
+        return index.postings.join(pairs, F.col("term") == F.col(term)).select("pair", "doc_id", place.alias("place"))
 
-    if slack:
+    if slack:  # the first word stands in a cell of a stretch's length, the second there or in the next ones
         cell = F.floor(F.col("position") / F.col("reach")).cast("int")
         both = places("first", cell).intersect(places("second", F.explode(F.array(cell - 1, cell, cell + 1))))
-        start = (F.col("place") - 1) * F.col("length") + 1
+        low, high = (F.col("place") - 1) * F.col("stretch") + 1, (F.col("place") + 1) * F.col("stretch") - 1
     else:
         both = places("first", F.col("position")).intersect(places("second", F.col("position") - F.col("reach")))
-        start = F.col("place") - F.col("offset")
-    phrase = F.struct(start.alias("start"), "length", "item_id", "window")
+        low = high = F.col("place") - F.col("offset")
+    phrase = F.struct(F.greatest(low, F.lit(0)).alias("low"), high.alias("high"), "stretch", "item_id", "window")
     candidates = stored(
         both.join(windows, "pair")
-        .groupBy("doc_id", F.floor(start / PART_WORDS).alias("part"))
+        .where(high >= 0)
+        .groupBy("doc_id", F.floor(high / PART_WORDS).alias("part"))
         .agg(F.collect_set(phrase).alias("phrases")),
         "phrase-candidates",
     )
@@ -128,19 +137,18 @@ def phrase_matches(docs: DataFrame, index: PhraseIndex, slack: int = 0) -> DataF
         .select("doc_id", "words", F.explode("phrases").alias("phrase"))
         .select("doc_id", "words", "phrase.*")
     )
-    if not slack:
-        same = (F.col("start") >= 0) & (F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("length")) == F.col("window"))
-        return compared.where(same).select("doc_id", "item_id", "start", "length")
 
     def holds(at: Column, size: Column) -> Column:
         return F.size(F.array_except("window", F.slice("words", at + 1, size))) == 0
 
-    low = F.greatest("start", F.lit(0))
-    starts = F.filter(F.sequence(low, F.col("start") + 2 * F.col("length") - 2), lambda at: holds(at, F.col("length")))
+    length, tries = F.size("window"), F.sequence("low", "high")
+    starts = F.filter(tries, lambda at: F.slice("words", at + 1, length) == F.col("window"))
+    near = F.exists(tries, lambda at: holds(at, F.col("stretch"))) if slack else F.lit(False)
     return (
-        compared.where(holds(low, 3 * F.col("length")))
-        .select("doc_id", "item_id", F.get(starts, F.lit(0)).alias("start"), "length")
-        .where(F.col("start").isNotNull())
+        compared.where(holds(F.col("low"), F.col("high") - F.col("low") + F.col("stretch")))
+        .select("doc_id", "item_id", length.alias("length"), starts.alias("starts"), near.alias("near"))
+        .where((F.size("starts") > 0) | F.col("near"))
+        .drop("near")
     )
 
 
@@ -150,12 +158,15 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, sla
     Returns (doc_id, n_words, n_hit, item_ids) for every document: its words, those inside
     any occurrence of an item's window, and the items that occur, as sorted strings. With
     `slack`, near_item_ids also names the items of which a window's words stand together in
-    any order, with up to so many words between them. Null and empty texts have no words. Rows that share a doc_id share the matches of all of
-    them; a null doc_id has none. Without benchmark items nothing is hit.
+    any order, with up to so many words between them. Null and empty texts have no words. Rows
+    that share a doc_id share the matches of all of them; a null doc_id has none. Without
+    benchmark items nothing is hit.
     """
     index = index_phrases(docs, passages(items, window_words))
+    matches = stored(phrase_matches(docs, index, slack), "phrase-matches")
     ids = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
-    hits = phrase_matches(docs, index).groupBy("doc_id").agg(
+    exact = matches.select("doc_id", "item_id", "length", F.explode("starts").alias("start"))
+    hits = exact.groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "length"))).alias("runs"), ids.alias("item_ids")
     )
     covered = F.aggregate(
@@ -169,12 +180,11 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, sla
         lambda so_far: so_far["hit"],
     )
     hits = stored(hits.select("doc_id", covered.alias("n_hit"), "item_ids"), "contaminated")
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     none, id_columns = F.array().cast("array<string>"), ["item_ids"]
     if slack:
-        near = stored(phrase_matches(docs, index, slack).groupBy("doc_id").agg(ids.alias("near_item_ids")), "near-items")
-        hits, id_columns = hits.join(near, "doc_id", "full"), ["item_ids", "near_item_ids"]
-    return counted.join(hits, "doc_id", "left").select(
+        hits = matches.groupBy("doc_id").agg(ids.alias("near_item_ids")).join(hits, "doc_id", "left")
+        id_columns = ["item_ids", "near_item_ids"]
+    return index.lengths.join(hits, "doc_id", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
