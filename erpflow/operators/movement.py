@@ -73,6 +73,17 @@ def delivered_lines(
     return done_lines_of_moves(stock_move_line, delivered_moves(stock_move, stock_picking, stock_picking_type))
 
 
+def delivered_lines_of_stored(lines: DataFrame, moves: DataFrame, pickings: DataFrame) -> DataFrame:
+    """`delivered_lines` from tables that are stored by move_id.
+
+    `lines` are `done_lines` and `moves` are `move_pickings`; they meet where they are stored.
+    `pickings` are `outgoing_done_pickings` and join last, so that neither
+    table has to be dealt by transfer first.
+    """
+    matched = lines.join(moves, "move_id").select("product_id", "picking_id", "quantity", "moved_at")
+    return matched.join(pickings, "picking_id", "left_semi").select("product_id", "picking_id", "quantity", "moved_at")
+
+
 def monthly_movement_from_lines(lines: DataFrame) -> DataFrame:
     """Aggregate delivered lines to one row per (product, month).
 

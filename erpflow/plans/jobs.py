@@ -31,6 +31,7 @@ from erpflow.operators import stock_planning as sp
 from erpflow.operators import stock_value as sv
 from erpflow.operators import typed_tables as tt
 from erpflow.plans import layers
+from erpflow.sources.bucketed import store_by_key
 from erpflow.sources.raw_layer import load_raw_layer
 from erpflow.sources.sinks import tables_folder
 from erpflow.sources.tables import SourceFolder, read_source, stream_path, table_path
@@ -124,6 +125,20 @@ def monthly_movement_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return mv.monthly_movement_from_lines(delivered_lines_of(spark, source_dir))
 
 
+def stored_movement_job(spark: SparkSession, source_dir: str, buckets: int = 16) -> DataFrame:
+    """Delivered movement per product and month from lines and moves stored by their join key.
+
+    Worth its writes where several jobs join lines with moves: each join saves the shuffle
+    of both. Choose `buckets` so that a file of lines holds some hundred megabytes.
+    """
+    lines = store_by_key(mv.done_lines(_src(spark, source_dir, "stock_move_line")), "move_id", buckets, "movement_lines")
+    moves = store_by_key(mv.move_pickings(_src(spark, source_dir, "stock_move")), "move_id", buckets, "movement_moves")
+    pickings = mv.outgoing_done_pickings(
+        _src(spark, source_dir, "stock_picking"), _src(spark, source_dir, "stock_picking_type")
+    )
+    return mv.monthly_movement_from_lines(mv.delivered_lines_of_stored(lines, moves, pickings))
+
+
 def monthly_stock_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end stock value per product from the latest valuation layer."""
     return sv.monthly_stock_value(valuation_layers_job(spark, source_dir))
