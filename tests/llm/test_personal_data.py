@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from erpflow.llm.pii import KINDS, fit_span_model, personal_data, redact
 
 PATTERNS = {
@@ -56,6 +58,12 @@ def test_trees_add_candidates_and_keep_strict_spans(spark):
     assert not any(found[i] for i, _ in noise)
 
 
+def test_trees_learn_from_every_document(spark):
+    only = " ".join(f"call +1 (743) 555-{1000 + i} or lot {i}-77-88-99-{i}," for i in range(100, 300))
+    text = F.when(F.col("id") == 70_001, only).otherwise("nothing here")
+    assert fit_span_model(spark.range(200_000).select(F.col("id").alias("doc_id"), text.alias("text"))) is not None
+
+
 def test_items_side_by_side_are_found(spark):
     texts = {
         "pay 4111111111111111 5500000000000004 now": "pay [CARD] [CARD] now",
