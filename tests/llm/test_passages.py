@@ -84,3 +84,11 @@ def test_removed_bytes_equal_a_table_of_all_strings(spark):
     for length in (100, 30):
         found = {r.doc_id: bytes(r.kept) for r in without_repeats(docs, length).collect()}
         assert [found[i] for i in range(len(texts))] == repeated(texts, length)
+
+
+def test_only_texts_with_candidates_are_shuffled(spark):
+    docs = spark.createDataFrame([(1, "six old boats left"), (2, "nothing")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "old boats")], "item_id long, text string")
+    found = phrase_matches(docs, index_phrases(docs, passages(items)))
+    assert "LeftSemi, BuildRight" in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.doc_id, r.item_id, r.starts) for r in found.collect()] == [(1, 7, [1])]
