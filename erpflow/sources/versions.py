@@ -8,6 +8,7 @@ changed later, so a reader that has started keeps its version, and earlier ones
 ```
 <table>/versions/00000002     names the folder and the columns of version 2
 <table>/data/<unique name>    its rows as Parquet
+<table>/*.parquet             for some tables, a copy of the current rows for plain readers
 ```
 
 A write that is broken off leaves a folder that no version names. Such folders, and those of
@@ -61,6 +62,25 @@ def publish(spark: SparkSession, table: str, written: Version) -> Version:
     return written._replace(number=number)
 
 
+def show_plainly(df: DataFrame, table: str, order_by: list[str]) -> None:
+    """Copy the rows straight into the table's folder, for readers that know only its path.
+
+    The copy before is moved to a hidden folder. Plain readers can meet a part of the rows while
+    files are moved; those who read a version never do.
+    """
+    table, unique = table.rstrip("/"), uuid.uuid4().hex
+    df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).write.parquet(f"{table}/_next/{unique}")
+    fs, folder = file_system(df.sparkSession, table)
+    _, written = file_system(df.sparkSession, f"{table}/_next/{unique}")
+    _, replaced = file_system(df.sparkSession, f"{table}/_replaced/{unique}")
+    fs.mkdirs(replaced)
+    for source, target in ((folder, replaced), (written, folder)):
+        for file in fs.listStatus(source):
+            name = file.getPath().getName()
+            if name.endswith(".parquet") and not fs.rename(file.getPath(), file_system(df.sparkSession, f"{target}/{name}")[1]):
+                raise RuntimeError(f"could not move {name} to {target}")
+
+
 def version_numbers(spark: SparkSession, table: str) -> list[int]:
     """The numbers of all published versions, oldest first."""
     fs, folder = file_system(spark, f"{table.rstrip('/')}/versions")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erpflow.sources import versions as vs
-from erpflow.sources.sinks import read_table, replace_table
+from erpflow.sources.sinks import read_table, replace_table, write_sorted
 
 
 def values(df):
@@ -53,6 +53,12 @@ def test_rows_are_written_once_and_in_order(spark, tmp_path):
             assert part == sorted(part)
 
 
+def test_plain_readers_of_a_sorted_table_see_its_current_rows(spark, tmp_path):
+    for n in (5, 3, 0):
+        table = write_sorted(spark.range(n), str(tmp_path), "t", ["id"])
+        assert values(spark.read.parquet(table)) == values(read_table(spark, str(tmp_path), "t")) == list(range(n))
+
+
 def test_empty_and_missing_tables(spark, tmp_path):
     table = replace_table(spark.range(0), str(tmp_path), "t")
     assert vs.read_version(spark, table).columns == ["id"] and vs.read_version(spark, table).count() == 0
